@@ -489,6 +489,13 @@ def cross_site_disposal_counts(collection: DataFrame, disposal: DataFrame) -> Da
     return daily_output_counts(collection.where(F.col("site") == "A"), disposal)
 
 
+# Order that picks a load's current row: recorded_at (NULL first), then site; the
+# remaining columns only break ties between rows that share both.
+CURRENT_ROW_ORDER = [
+    "recorded_at", "site", "weight", "status", "collector_id", "client_id", "type_id", "date_collected",
+]
+
+
 def current_loads(collection: DataFrame) -> DataFrame:
     """One row per load id: the row last in order of recorded_at (NULL first), then site.
 
@@ -496,7 +503,7 @@ def current_loads(collection: DataFrame) -> DataFrame:
     duplicates collapse map-side before the shuffle.
     """
     cols = [c for c in collection.columns if c != "collection_id"]
-    order = F.struct(F.col("recorded_at"), F.col("site"))
+    order = F.struct(*[F.col(c) for c in CURRENT_ROW_ORDER])
     latest = F.max_by(F.struct(*cols), order)
     return collection.groupBy("collection_id").agg(latest.alias("r")).select("collection_id", "r.*")
 

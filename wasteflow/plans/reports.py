@@ -399,11 +399,11 @@ WHERE c.site = 'A'
 GROUP BY c.date_collected, d.output
 """
 
-# One row per load id: its row last by recorded_at (NULL first), then site.
-CURRENT_LOADS_SQL = """
+# One row per load id: its row last by recorded_at (NULL first), then site, then the other columns.
+CURRENT_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in R.CURRENT_ROW_ORDER)
+CURRENT_LOADS_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, ROW_NUMBER() OVER (PARTITION BY collection_id
-                               ORDER BY recorded_at DESC NULLS LAST, site DESC) AS rn
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY collection_id ORDER BY {CURRENT_ORDER_SQL}) AS rn
   FROM collection) WHERE rn = 1
 """
 
