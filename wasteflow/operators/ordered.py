@@ -15,6 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wasteflow.session import ensure_checkpoint_dir
+
+
+def _materialize(df: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
 
 def _slices(df: DataFrame, slices: int | None) -> int:
     if slices:
@@ -40,20 +47,22 @@ def running_sum(
     n = _slices(df, slices)
     v = F.col(value) if isinstance(value, str) else value
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    key_cols = [F.col(k) for k in keys]
-    ranged = (
-        df.withColumn("_v", v)
-        .repartitionByRange(n, *key_cols, *order_cols)
-        .withColumn("_slice", F.spark_partition_id())
-    )
-    frame_end = Window.currentRow if inclusive else -1
     w = (
         Window.partitionBy("_slice", *keys)
         .orderBy(*order_cols)
-        .rowsBetween(Window.unboundedPreceding, frame_end)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = ranged.withColumn("_local", F.coalesce(F.sum("_v").over(w), F.lit(0)))
-    totals = ranged.groupBy("_slice", *keys).agg(F.sum("_v").alias("_t"))
+    # The slice of a row depends on the range boundaries, which Spark samples
+    # from the input; the sample can differ between two evaluations when the
+    # input comes from a shuffle. The sliced rows are therefore checkpointed
+    # once, and both the local sums and the offsets are read from that copy.
+    local = _materialize(
+        df.withColumn("_v", v)
+        .repartitionByRange(n, *[F.col(k) for k in keys], *order_cols)
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_local", F.sum("_v").over(w))
+    )
+    totals = local.groupBy("_slice", *keys).agg(F.sum("_v").alias("_t"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         totals.withColumn("_off", F.sum("_t").over(before))
@@ -61,10 +70,10 @@ def running_sum(
         .select("_slice", *keys, "_off")
     )
     # At most one continuing key per slice: the table is bounded by the slice count.
-    joined = local.join(F.broadcast(offsets), ["_slice", *keys], "left") if keys else local.join(
-        F.broadcast(offsets), ["_slice"], "left"
-    )
+    joined = local.join(F.broadcast(offsets), ["_slice", *keys], "left")
     total = F.col("_local") + F.coalesce(F.col("_off"), F.lit(0))
+    if not inclusive:
+        total = total - F.coalesce(F.col("_v"), F.lit(0))
     return joined.withColumn(out, total).drop("_v", "_slice", "_local", "_off")
 
 
