@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wasteflow.operators import quality as Q
-from wasteflow.session import new_output_dir
+from wasteflow.session import ensure_checkpoint_dir, new_output_dir
 from wasteflow.sources.snapshots import write_snapshot
 from wasteflow.sources.tables import Tables
 
@@ -157,15 +157,17 @@ WHERE EXISTS (SELECT 1 FROM collection c WHERE c.collection_id = d.collection_id
 """
 
 
-def core_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the six core tables under their schemas, validate them and quarantine failing rows.
+def load_core_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """Validate the six core tables; write clean tables and quarantined rows.
 
     Tables are validated parents first, so references are checked against
-    the clean rows of the parent. Each table is written once, partitioned
-    into ``outcome=clean`` (the clean table) and ``outcome=quarantined``
-    (with the names of the failed rules); the counts are read back from the
-    written tables.
+    the clean rows of the parent. The tagged rows of each table are
+    checkpointed once; clean rows are written as ``<out>/clean/<name>.parquet``
+    (a data folder the other jobs can read) and failing rows, with the names
+    of the failed rules, under ``<out>/quarantine/<name>``. Returns the
+    per-table counts and the clean folder.
     """
+    ensure_checkpoint_dir(spark)
     t = Tables(spark, data_dir)
     base = new_output_dir(spark, "core_table_load")
     clean: dict[str, DataFrame] = {}
@@ -174,20 +176,29 @@ def core_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in Q.LOAD_ORDER:
         df = t[name]
         key_of[name] = df.columns[0]
-        tagged = Q.validate_for_load(name, df, clean, key_of).withColumn(
-            "outcome", F.when(F.size("failed") == 0, F.lit("clean")).otherwise(F.lit("quarantined"))
-        )
-        path = write_snapshot(tagged, f"{base}/{name}", partition_by=["outcome"])
-        written = spark.read.parquet(path)
-        clean[name] = written.where(F.col("outcome") == "clean").drop("failed", "outcome")
+        tagged = Q.validate_for_load(name, df, clean, key_of).checkpoint(eager=True)
+        c_path = write_snapshot(tagged.where(F.size("failed") == 0).drop("failed"), f"{base}/clean/{name}.parquet")
+        q_path = write_snapshot(tagged.where(F.size("failed") > 0), f"{base}/quarantine/{name}")
+        clean[name] = spark.read.parquet(c_path)
+        quarantined = spark.read.parquet(q_path)
         counts.append(
-            written.agg(
-                F.count("*").alias("rows_read"),
-                F.count_if(F.col("outcome") == "clean").alias("rows_clean"),
-                F.count_if(F.col("outcome") == "quarantined").alias("rows_quarantined"),
-            ).select(F.lit(name).alias("table_name"), "*")
+            clean[name].agg(F.count("*").alias("rows_clean")).select(
+                F.lit(name).alias("table_name"),
+                (F.col("rows_clean") + quarantined.agg(F.count("*")).scalar()).alias("rows_read"),
+                "rows_clean",
+                quarantined.agg(F.count("*")).scalar().alias("rows_quarantined"),
+            )
         )
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
-    return out
+    return out, f"{base}/clean"
+
+
+def core_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the six core tables under declared schemas, validate them, write clean and quarantined rows.
+
+    One row per table: rows read, clean and quarantined.
+    """
+    counts, _ = load_core_tables(spark, data_dir)
+    return counts
