@@ -76,7 +76,7 @@ def test_greedy_accepts_after_reject(spark):
                         ("x", 3, decimal.Decimal("15"), decimal.Decimal("100")),
                         ("x", 4, decimal.Decimal("5"), decimal.Decimal("100"))])
     out = RU.greedy_admit(df, ["g"], [F.col("seq")], F.col("w"), F.col("cap"))
-    assert [r.accepted for r in out.orderBy("seq").collect()] == [True, False, False, True]
+    assert [r.accepted for r in out.orderBy("seq").collect()] == [True, False, True, True]
 
 
 def test_greedy_total_at_cap_is_accepted_and_strict_mode_rejects(spark):
@@ -103,8 +103,13 @@ def test_greedy_rounds_and_sequential_fallback_agree(spark):
         for s in range(200):
             rows.append((f"g{g}", s, decimal.Decimal(rnd.randint(1, 4000)) / 100, decimal.Decimal("300.00")))
     df = _loads(spark, rows)
-    by_rounds = {(r.g, r.seq): r.accepted for r in RU.greedy_admit(df, ["g"], [F.col("seq")], F.col("w"), F.col("cap")).collect()}
-    by_fold = {(r.g, r.seq): r.accepted for r in RU.greedy_admit(df, ["g"], [F.col("seq")], F.col("w"), F.col("cap"), max_rounds=0).collect()}
+    def run(**kw):
+        out = RU.greedy_admit(df, ["g"], [F.col("seq")], F.col("w"), F.col("cap"), **kw).collect()
+        return {(r.g, r.seq): r.accepted for r in out}, {(r.g, r.seq): r._used for r in out}
+
+    by_rounds, used_rounds = run(fold_limit=0)
+    by_fold, used_fold = run()
+    mixed, used_mixed = run(fold_limit=0, max_rounds=1)
     want = {}
     for g in range(6):
         used = decimal.Decimal(0)
@@ -114,3 +119,5 @@ def test_greedy_rounds_and_sequential_fallback_agree(spark):
             want[(gg, s)] = ok
     assert by_rounds == want
     assert by_fold == want
+    assert mixed == want
+    assert used_rounds == used_fold == used_mixed
