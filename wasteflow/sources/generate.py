@@ -43,3 +43,24 @@ def expand_collections(
         F.lit(None).cast("timestamp_ntz").alias("recorded_at"),
     )
     return collection.unionByName(new)
+
+
+def generate_transactions(spark: SparkSession, n: int = 1_000_000, seed: int = 42, as_of: str = "2024-12-31") -> DataFrame:
+    """Bulk client transactions for load tests, in the payment table's shape.
+
+    Row i (1..n): client 0..1000, amount 0.00..1000.00, date up to 365 days
+    before ``as_of``, status Completed or Pending with equal odds. Values come
+    from hashes of (i, seed), so the rows do not depend on partitioning.
+    """
+    i = F.col("id")
+
+    def draw(salt: int, modulus: int):
+        return F.pmod(F.xxhash64(i, F.lit(seed), F.lit(salt)), F.lit(modulus))
+
+    return spark.range(1, n + 1).select(
+        i.alias("transaction_id"),
+        draw(1, 1001).alias("client_id"),
+        (draw(2, 100_001) / 100).cast("decimal(10,2)").alias("amount"),
+        F.date_sub(F.lit(as_of).cast("date"), draw(3, 366).cast("int")).alias("transaction_date"),
+        F.when(draw(4, 2) == 0, F.lit("Completed")).otherwise(F.lit("Pending")).alias("status"),
+    )
