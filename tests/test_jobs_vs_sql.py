@@ -63,6 +63,11 @@ CASES = [
     (graph.type_category_labels, graph.TYPE_CATEGORY_LABELS_SQL),
     (graph.type_inference_run, graph.TYPE_INFERENCE_RUN_SQL),
     (rules.should_alert, rules.SHOULD_ALERT_SQL),
+    (rules.capacity_ledger, rules.CAPACITY_LEDGER_SQL),
+    (rules.plant_capacity_run, rules.PLANT_CAPACITY_RUN_SQL),
+    (rules.admit_by_vehicle_capacity, rules.ADMIT_BY_VEHICLE_CAPACITY_SQL),
+    (rules.guarded_collection_ingest, rules.GUARDED_COLLECTION_INGEST_SQL),
+    (rules.audit_totals, rules.AUDIT_TOTALS_SQL),
     (activity.lock_contention_report, activity.LOCK_CONTENTION_REPORT_SQL),
     (activity.lock_waiters_granted_only, activity.LOCK_WAITERS_GRANTED_ONLY_SQL),
     (activity.long_running_sessions, activity.LONG_RUNNING_SESSIONS_SQL),

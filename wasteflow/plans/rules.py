@@ -227,3 +227,155 @@ def guarded_collection_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     write_snapshot(written.where(F.col("decision") == "accepted").drop("decision"), f"{base}/collection")
     write_snapshot(written.where(F.col("decision") != "accepted"), f"{base}/refused")
     return written.select("collection_id", "site", "weight", "decision")
+
+
+# Reference SQL (DuckDB). The greedy rules are written as recursive walks
+# that visit each group's rows one at a time, carrying the capacity used.
+
+_DISPOSAL_WEIGHT_SQL = """
+SELECT collection_id, MAX(weight) AS weight FROM collection WHERE weight > 0
+GROUP BY collection_id HAVING COUNT(DISTINCT weight) = 1
+"""
+
+CAPACITY_LEDGER_SQL = f"""
+WITH RECURSIVE w AS ({_DISPOSAL_WEIGHT_SQL}),
+d AS (
+  SELECT d.disposal_id, d.plant_id, w.weight, p.capacity,
+         ROW_NUMBER() OVER (PARTITION BY d.plant_id ORDER BY d.recorded_at, d.disposal_id) AS rn
+  FROM disposal d JOIN w ON w.collection_id = d.collection_id JOIN processing_plant p ON p.plant_id = d.plant_id),
+walk(plant_id, rn, disposal_id, accepted, remaining) AS (
+  SELECT plant_id, 0, CAST(NULL AS BIGINT), CAST(NULL AS BOOLEAN), CAST(capacity AS DECIMAL(38,2))
+  FROM processing_plant
+  UNION ALL
+  SELECT d.plant_id, d.rn, d.disposal_id, w.remaining - d.weight > 0,
+         CAST(CASE WHEN w.remaining - d.weight > 0 THEN w.remaining - d.weight ELSE w.remaining END AS DECIMAL(38,2))
+  FROM walk w JOIN d ON d.plant_id = w.plant_id AND d.rn = w.rn + 1)
+SELECT d.disposal_id, d.plant_id, d.weight, walk.accepted, CAST(walk.remaining AS DECIMAL(14,2)) AS remaining
+FROM walk JOIN d ON d.disposal_id = walk.disposal_id
+"""
+
+PLANT_CAPACITY_RUN_SQL = f"""
+WITH ledger AS ({CAPACITY_LEDGER_SQL})
+SELECT p.plant_id, CAST(p.capacity AS DECIMAL(14,2)) AS opening_capacity,
+       CAST(p.capacity - COALESCE(SUM(l.weight) FILTER (WHERE l.accepted), 0) AS DECIMAL(14,2)) AS final_capacity,
+       COUNT(l.disposal_id) FILTER (WHERE l.accepted) AS accepted,
+       COUNT(l.disposal_id) FILTER (WHERE NOT l.accepted) AS rejected
+FROM processing_plant p LEFT JOIN ledger l ON l.plant_id = p.plant_id
+GROUP BY p.plant_id, p.capacity
+"""
+
+STREAM_PLANT_CAPACITY_SQL = f"SELECT disposal_id, plant_id, accepted, remaining FROM ({CAPACITY_LEDGER_SQL})"
+
+
+def _greedy_walk_sql(inputs: str) -> str:
+    """Greedy admission over ``inputs`` (grp_a, grp_b, rn, row_id, weight, cap, base); accept when used + weight <= cap."""
+    return f"""
+walk(grp_a, grp_b, rn, row_id, used, accepted) AS (
+  SELECT grp_a, grp_b, 0, CAST(NULL AS BIGINT), CAST(MIN(base) AS DECIMAL(38,2)), CAST(NULL AS BOOLEAN)
+  FROM ({inputs}) GROUP BY grp_a, grp_b
+  UNION ALL
+  SELECT i.grp_a, i.grp_b, i.rn, i.row_id,
+         CAST(CASE WHEN i.cap IS NULL OR w.used + i.weight <= i.cap THEN w.used + i.weight ELSE w.used END AS DECIMAL(38,2)),
+         i.cap IS NULL OR w.used + i.weight <= i.cap
+  FROM walk w JOIN ({inputs}) i ON i.grp_a = w.grp_a AND i.grp_b = w.grp_b AND i.rn = w.rn + 1)
+"""
+
+
+_ADMIT_INPUTS_SQL = f"""
+SELECT f.collector_id AS grp_a, f.date_collected AS grp_b, f.seq AS row_id, f.weight, c.vehicle_capacity AS cap,
+       COALESCE(st.s, 0) AS base,
+       ROW_NUMBER() OVER (PARTITION BY f.collector_id, f.date_collected ORDER BY f.seq) AS rn
+FROM ({FEED_SQL}) f
+LEFT JOIN collector c ON c.collector_id = f.collector_id
+LEFT JOIN (SELECT collector_id, date_collected, SUM(weight) AS s FROM ({CURRENT_LOADS_SQL}) cur
+           GROUP BY collector_id, date_collected) st
+  ON st.collector_id = f.collector_id AND st.date_collected = f.date_collected
+WHERE f.op = 'INSERT' AND f.collector_id IS NOT NULL AND f.date_collected IS NOT NULL AND f.weight > 0
+"""
+
+ADMIT_BY_VEHICLE_CAPACITY_SQL = f"""
+WITH RECURSIVE {_greedy_walk_sql(_ADMIT_INPUTS_SQL)}
+SELECT f.seq, f.collection_id, f.collector_id, f.date_collected, f.weight, walk.accepted
+FROM walk JOIN ({FEED_SQL}) f ON f.seq = walk.row_id
+WHERE walk.rn > 0
+"""
+
+_TAIL_SQL = ", ".join(
+    f"{c} NULLS FIRST" for c in ["weight", "status", "collector_id", "client_id", "type_id", "date_collected"]
+)
+
+_INGEST_FIRST_SQL = f"""
+SELECT * EXCLUDE (k) FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY collection_id ORDER BY recorded_at NULLS LAST, site, {_TAIL_SQL}) AS k
+  FROM collection) WHERE k = 1
+"""
+
+_INGEST_VALID_SQL = f"""
+SELECT f.*, co.vehicle_capacity AS cap FROM ({_INGEST_FIRST_SQL}) f
+JOIN collector co ON co.collector_id = f.collector_id
+WHERE f.client_id IN (SELECT client_id FROM client) AND f.type_id IN (SELECT type_id FROM waste_type)
+  AND f.date_collected IS NOT NULL AND f.weight > 0
+"""
+
+_INGEST_INPUTS_SQL = f"""
+SELECT collector_id AS grp_a, date_collected AS grp_b, collection_id AS row_id, weight, cap, 0 AS base,
+       ROW_NUMBER() OVER (PARTITION BY collector_id, date_collected
+                          ORDER BY recorded_at NULLS LAST, collection_id) AS rn
+FROM ({_INGEST_VALID_SQL})
+"""
+
+GUARDED_COLLECTION_INGEST_SQL = f"""
+WITH RECURSIVE {_greedy_walk_sql(_INGEST_INPUTS_SQL)}
+SELECT f.collection_id, f.site, f.weight,
+       CASE WHEN walk.row_id IS NULL THEN 'invalid' WHEN walk.accepted THEN 'accepted' ELSE 'rejected' END AS decision
+FROM ({_INGEST_FIRST_SQL}) f LEFT JOIN (SELECT * FROM walk WHERE rn > 0) walk ON walk.row_id = f.collection_id
+"""
+
+_STREAM_FIRST_SQL = f"""
+SELECT * EXCLUDE (k) FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY collection_id ORDER BY recorded_at, site, {_TAIL_SQL}) AS k
+  FROM collection
+  WHERE recorded_at IS NOT NULL AND collector_id IS NOT NULL AND date_collected IS NOT NULL AND weight > 0)
+WHERE k = 1
+"""
+
+_STREAM_INPUTS_SQL = f"""
+SELECT f.collector_id AS grp_a, f.date_collected AS grp_b, f.collection_id AS row_id, f.weight,
+       co.vehicle_capacity AS cap, 0 AS base,
+       ROW_NUMBER() OVER (PARTITION BY f.collector_id, f.date_collected ORDER BY f.recorded_at, f.collection_id) AS rn
+FROM ({_STREAM_FIRST_SQL}) f LEFT JOIN collector co ON co.collector_id = f.collector_id
+"""
+
+STREAM_VEHICLE_ADMISSION_SQL = f"""
+WITH RECURSIVE {_greedy_walk_sql(_STREAM_INPUTS_SQL)}
+SELECT f.collection_id, f.collector_id, f.date_collected, f.weight, walk.accepted
+FROM walk JOIN ({_STREAM_FIRST_SQL}) f ON f.collection_id = walk.row_id
+WHERE walk.rn > 0
+"""
+
+AUDIT_TOTALS_SQL = f"""
+WITH f AS ({FEED_SQL}),
+st AS (SELECT statement_id, MIN(seq) AS stmt_seq, arg_min(op, seq) AS operation FROM f GROUP BY statement_id),
+start AS (SELECT DISTINCT collection_id FROM collection WHERE collection_id IS NOT NULL),
+r AS (SELECT f.*, st.stmt_seq, s.collection_id IS NOT NULL AS in_start
+      FROM f JOIN st USING (statement_id) LEFT JOIN start s ON s.collection_id = f.collection_id
+      WHERE f.collection_id IS NOT NULL),
+p AS (SELECT *, COALESCE(last_value(CASE WHEN op IN ('INSERT', 'DELETE') THEN op = 'INSERT' END IGNORE NULLS)
+                  OVER (PARTITION BY collection_id ORDER BY stmt_seq, seq
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), in_start) AS present
+      FROM r),
+e AS (SELECT statement_id,
+             SUM(CASE WHEN (op = 'INSERT' AND NOT present) OR (op IN ('UPDATE', 'DELETE') AND present) THEN 1 ELSE 0 END) AS affected,
+             SUM(CASE WHEN op = 'INSERT' AND NOT present THEN 1 WHEN op = 'DELETE' AND present THEN -1 ELSE 0 END) AS delta
+      FROM p GROUP BY statement_id),
+c AS (SELECT st.statement_id, st.operation, st.stmt_seq, COALESCE(e.affected, 0) AS affected,
+             COALESCE(e.delta, 0) AS delta,
+             (SELECT COUNT(*) FROM start) + SUM(COALESCE(e.delta, 0)) OVER (ORDER BY st.stmt_seq ROWS UNBOUNDED PRECEDING) AS after
+      FROM st LEFT JOIN e USING (statement_id))
+SELECT statement_id, operation, CAST(affected AS BIGINT) AS rows_affected,
+       CAST(CASE WHEN stmt_seq = (SELECT MIN(stmt_seq) FROM st) THEN NULL ELSE after - delta END AS BIGINT) AS count_before,
+       CAST(after AS BIGINT) AS count_after
+FROM c
+"""
+
+STREAM_CHANGE_AUDIT_SQL = AUDIT_TOTALS_SQL
