@@ -41,6 +41,7 @@ CASES = [
     (quality.constraint_report, quality.CONSTRAINT_REPORT_SQL),
     (quality.reconcile_pairs, quality.RECONCILE_PAIRS_SQL),
     (quality.purge_orphans, quality.PURGE_ORPHANS_SQL),
+    (quality.core_table_load, quality.CORE_TABLE_LOAD_SQL),
     (changes.append_with_defaults, changes.APPEND_WITH_DEFAULTS_SQL),
     (changes.insert_if_absent, changes.INSERT_IF_ABSENT_SQL),
     (changes.update_disposal_method, changes.UPDATE_DISPOSAL_METHOD_SQL),

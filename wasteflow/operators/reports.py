@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from wasteflow.functions.columns import (
     avg_half_up,
     checked_broadcast,
-    pmod_checksum,
     sorted_join,
     sum_or_zero,
 )

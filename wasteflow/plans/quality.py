@@ -202,3 +202,42 @@ def core_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     counts, _ = load_core_tables(spark, data_dir)
     return counts
+
+
+def _load_sql() -> str:
+    """Reference SQL for core_table_load: clean rows per table, parents first."""
+
+    def clean(name: str, extra: list[str]) -> str:
+        key = {"collector": "collector_id", "client": "client_id", "waste_type": "type_id",
+               "processing_plant": "plant_id", "collection": "collection_id", "disposal": "disposal_id"}[name]
+        conds = [f"{c} IS NOT NULL" for c in Q.LOAD_NOT_NULL[name]]
+        conds += [f"COALESCE({cond}, TRUE)" for _, cond in Q.LOAD_CHECKS.get(name, [])]
+        conds.append(f"{key} NOT IN (SELECT {key} FROM {name} GROUP BY {key} HAVING COUNT(*) > 1)")
+        conds += extra
+        return f"clean_{name} AS (SELECT * FROM {name} WHERE " + " AND ".join(conds) + ")"
+
+    ctes = [
+        clean("collector", []),
+        clean("client", []),
+        clean("waste_type", []),
+        clean("processing_plant", []),
+        clean("collection", [
+            "collector_id IN (SELECT collector_id FROM clean_collector)",
+            "client_id IN (SELECT client_id FROM clean_client)",
+            "type_id IN (SELECT type_id FROM clean_waste_type)",
+        ]),
+        clean("disposal", [
+            "plant_id IN (SELECT plant_id FROM clean_processing_plant)",
+            "collection_id IN (SELECT collection_id FROM clean_collection)",
+        ]),
+    ]
+    rows = "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS table_name, (SELECT COUNT(*) FROM {n}) AS rows_read, "
+        f"(SELECT COUNT(*) FROM clean_{n}) AS rows_clean, "
+        f"(SELECT COUNT(*) FROM {n}) - (SELECT COUNT(*) FROM clean_{n}) AS rows_quarantined"
+        for n in Q.LOAD_ORDER
+    )
+    return "WITH " + ",\n".join(ctes) + "\n" + rows
+
+
+CORE_TABLE_LOAD_SQL = _load_sql()

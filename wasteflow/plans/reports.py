@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wasteflow.operators import reports as R
 from wasteflow.plans.sqltext import avg_half_up_sql
