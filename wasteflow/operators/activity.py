@@ -55,7 +55,8 @@ def long_running_sessions(locks: DataFrame) -> DataFrame:
     sessions = locks.groupBy("snapshot_id", "pid").agg(
         F.max_by(F.struct(*cols), F.col("query_start")).alias("s")
     ).select("snapshot_id", "pid", "s.*")
-    micros = F.unix_micros(F.col("taken_at").cast("timestamp")) - F.unix_micros(F.col("query_start").cast("timestamp"))
+    # Both columns are timestamps without zone: the difference needs no session zone.
+    micros = F.timestamp_diff("MICROSECOND", F.col("query_start"), F.col("taken_at"))
     return (
         sessions.where((F.col("state") != "idle") & F.col("query_start").isNotNull())
         .select(
