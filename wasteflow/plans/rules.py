@@ -17,7 +17,7 @@ from wasteflow.sources.tables import Tables
 
 
 def admit_by_vehicle_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the feed's new loads in seq order against each collector's daily vehicle capacity.
+    """Decide the feed's new loads in seq order against each collector's daily vehicle capacity.
 
     Stored loads (current row per id) fill each collector-day first; feed
     loads are then admitted greedily, rejected ones using no capacity.
