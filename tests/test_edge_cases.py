@@ -71,3 +71,10 @@ def test_pairs_are_counted_not_built(spark):
     got = R.cross_site_pair_counts(loads(spark, rows)).first()
     # pairs with a > 15 (a=16: 2 pairs) or b > 20 (b=25 with a=10 and a=NULL: 2 more)
     assert (got.pairs, got.a_rows, got.b_rows) == (4, 3, 2)
+
+
+def test_site_union_stacks_separate_exports_and_keeps_duplicates(spark):
+    a = loads(spark, [(2, None, 1, 1, 1, DAY, D("1.00"), None, None), (2, None, 1, 1, 1, DAY, D("1.00"), None, None)])
+    b = loads(spark, [(3, None, 1, 1, 1, DAY, D("2.00"), None, None)])
+    rows = sorted((r.collection_id, r.site) for r in R.site_union({"A": a, "B": b}).collect())
+    assert rows == [(2, "A"), (2, "A"), (3, "B")]

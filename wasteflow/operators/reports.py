@@ -271,25 +271,26 @@ def cross_site_pair_counts(collection: DataFrame) -> DataFrame:
 
     The pairs are counted, never built: with a = A rows, b = B rows and
     a0, b0 the rows whose weight test is not true (NULL or at most the
-    bound), pairs = a*b - a0*b0. Linear in the input however hot a collector is.
+    bound), pairs = a*b - a0*b0. One scan and one partial aggregate, linear
+    in the input however hot a collector is.
     """
-    keyed = collection.where(F.col("collector_id").isNotNull())
-
-    def side(site: str, bound: str, prefix: str) -> DataFrame:
-        not_true = F.coalesce(F.col("weight") > F.lit(bound).cast("decimal(10,2)"), F.lit(False))
-        return (
-            keyed.where(F.col("site") == site)
-            .groupBy("collector_id")
-            .agg(F.count("*").alias(f"{prefix}_rows"), F.count_if(~not_true).alias(f"{prefix}_low"))
+    in_a = F.col("site") == "A"
+    in_b = F.col("site") == "B"
+    a_hit = F.coalesce(F.col("weight") > F.lit("15.00").cast("decimal(10,2)"), F.lit(False))
+    b_hit = F.coalesce(F.col("weight") > F.lit("20.00").cast("decimal(10,2)"), F.lit(False))
+    per = (
+        collection.where(F.col("collector_id").isNotNull() & (in_a | in_b))
+        .groupBy("collector_id")
+        .agg(
+            F.count_if(in_a).alias("a_rows"),
+            F.count_if(in_a & ~a_hit).alias("a_low"),
+            F.count_if(in_b).alias("b_rows"),
+            F.count_if(in_b & ~b_hit).alias("b_low"),
         )
-
-    a = side("A", "15.00", "a")
-    b = side("B", "20.00", "b")
+    )
     pairs = F.col("a_rows") * F.col("b_rows") - F.col("a_low") * F.col("b_low")
-    return (
-        a.join(b, "collector_id")
-        .select("collector_id", pairs.cast("bigint").alias("pairs"), "a_rows", "b_rows")
-        .where(F.col("pairs") > 0)
+    return per.select("collector_id", pairs.cast("bigint").alias("pairs"), "a_rows", "b_rows").where(
+        F.col("pairs") > 0
     )
 
 
@@ -441,15 +442,20 @@ def payment_status_report(payment: DataFrame) -> DataFrame:
     )
 
 
-def site_union(collection: DataFrame, sites: tuple[str, ...] = ("A", "B")) -> DataFrame:
-    """Stack the per-site exports into one logical table (duplicates kept)."""
+def site_union(exports: dict[str, DataFrame]) -> DataFrame:
+    """Stack separate per-site exports into one logical table (duplicates kept), labelled by site."""
     out = None
-    for s in sites:
-        part = collection.where(F.col("site") == s)
+    for site, df in exports.items():
+        part = df.withColumn("site", F.lit(site))
         out = part if out is None else out.unionByName(part)
     return out
 
 
+def sites_of(collection: DataFrame, sites: tuple[str, ...] = ("A", "B")) -> DataFrame:
+    """The union of the site exports when they share one table: one scan filtered on ``site``."""
+    return collection.where(F.col("site").isin(*sites))
+
+
 def federated_type_report(collections: DataFrame) -> DataFrame:
     """Loads, total and rounded average weight per (site, type) plus site 'ALL' per type.
 

@@ -355,10 +355,11 @@ def federated_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads and weights per site and waste type plus both sites together.
 
     The two site exports are stacked and exposed under the name
-    ``collection_all`` before the report reads them.
+    ``collection_all`` before the report reads them; as both live in one
+    table here, the union is one scan filtered on the site.
     """
     t = Tables(spark, data_dir)
-    R.site_union(t.collection).createOrReplaceTempView("collection_all")
+    R.sites_of(t.collection).createOrReplaceTempView("collection_all")
     return R.federated_type_report(spark.table("collection_all"))
 
 
