@@ -157,7 +157,9 @@ def capacity_ledger(d: str) -> dict[int, tuple[bool, decimal.Decimal]]:
     return out
 
 
-def audit_totals(d: str) -> dict[int, tuple]:
+def audit_totals(d: str, inactive: set[int] | None = None) -> dict[int, tuple]:
+    """Audit per statement; rows whose seq is in ``inactive`` are logged but change nothing."""
+    inactive = inactive or set()
     coll, ch = read(d, "collection"), read(d, "collection_change")
     present = {int(k) for k in coll["collection_id"].dropna()}
     rows = feed(ch)
@@ -171,7 +173,7 @@ def audit_totals(d: str) -> dict[int, tuple]:
         srows = sorted(stmts[s], key=lambda x: int(x["seq"]))
         for r in srows:
             key = _none(r["collection_id"])
-            if key is None:
+            if key is None or int(r["seq"]) in inactive:
                 continue
             key = int(key)
             if r["op"] == "INSERT" and key not in present:

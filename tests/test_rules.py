@@ -121,3 +121,15 @@ def test_greedy_rounds_and_sequential_fallback_agree(spark):
     assert by_fold == want
     assert mixed == want
     assert used_rounds == used_fold == used_mixed
+
+
+def test_daily_limit_run_writes_rejections_and_audit(spark, data_dir):
+    paths = P.replay_daily_limit(spark, data_dir)
+    decisions, _ = brute.enforce_daily_limit(data_dir)
+    rejected = {r.seq: r.reason for r in spark.read.parquet(paths["rejected_changes"]).collect()}
+    assert rejected == {seq: reason for seq, (ok, reason) in decisions.items() if not ok}
+    got = {
+        r.statement_id: (r.operation, r.rows_affected, r.count_before, r.count_after)
+        for r in spark.read.parquet(paths["audit"]).collect()
+    }
+    assert got == brute.audit_totals(data_dir, inactive=set(rejected))

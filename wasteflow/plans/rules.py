@@ -82,27 +82,36 @@ def enforce_daily_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _limit_decisions(Tables(spark, data_dir))
 
 
-def daily_limit_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed onto the current loads under the daily limit.
+def replay_daily_limit(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Replay the feed onto the current loads under the daily limit and write every result.
 
-    Writes the resulting loads, the rejected changes with their reason and
-    one audit row per statement (rejected rows change nothing); returns the
-    resulting loads.
+    Returns the paths of: decisions (one per change), rejected_changes (with
+    their reason), collection (the resulting loads) and audit (one row per
+    statement; rejected rows are logged but change nothing).
     """
     t = Tables(spark, data_dir)
     base = new_output_dir(spark, "daily_limit_run")
     feed = C.feed(t.collection_change)
-    d_path = write_snapshot(_limit_decisions(t), f"{base}/decisions")
-    decisions = spark.read.parquet(d_path)
-    write_snapshot(decisions.where(~F.col("accepted")), f"{base}/rejected_changes")
+    paths = {"decisions": write_snapshot(_limit_decisions(t), f"{base}/decisions")}
+    decisions = spark.read.parquet(paths["decisions"])
+    paths["rejected_changes"] = write_snapshot(decisions.where(~F.col("accepted")), f"{base}/rejected_changes")
     judged = feed.join(decisions.select("seq", "accepted"), "seq")
     current = current_loads(t.collection)
     accepted = judged.where("accepted").drop("accepted")
-    loads_path = write_snapshot(C.apply_changes(current, accepted), f"{base}/collection")
-    write_snapshot(
+    paths["collection"] = write_snapshot(C.apply_changes(current, accepted), f"{base}/collection")
+    paths["audit"] = write_snapshot(
         RU.audit_totals(current.select("collection_id"), judged, takes_effect="accepted"), f"{base}/audit"
     )
-    return spark.read.parquet(loads_path)
+    return paths
+
+
+def daily_limit_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the feed onto the current loads under the daily limit; return the resulting loads.
+
+    Also writes the rejected changes with their reason and one audit row per
+    statement (see ``replay_daily_limit``).
+    """
+    return spark.read.parquet(replay_daily_limit(spark, data_dir)["collection"])
 
 
 def capacity_inputs(t: Tables) -> DataFrame:
