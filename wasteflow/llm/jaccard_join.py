@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wasteflow.llm.components import connected_components
@@ -30,7 +30,9 @@ from wasteflow.session import new_output_dir
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 # Classes of frequent n-grams; the prefix grows by as many.
-CLASSES = 32
+CLASSES = 4
+# Sets with more n-grams are indexed by single ones only.
+MAX_PAIRED = 8_000
 # Counters of the frequency table: its size doesn't depend on the corpus.
 COUNTERS = 1 << 20
 CHUNK = 1 << 16
@@ -93,27 +95,32 @@ def count_shingles(texts: DataFrame, size: int = SHINGLE_WORDS) -> np.ndarray:
     return total
 
 
-def signatures(tokens: np.ndarray, frequent_from: int, percent: int = MIN_PERCENT, classes: int = CLASSES) -> np.ndarray:
+def signatures(tokens: np.ndarray, frequent_from: int, percent: int = MIN_PERCENT, classes: int = CLASSES) -> tuple[np.ndarray, np.ndarray]:
     """Index keys of a set, given as sorted tokens: those from ``frequent_from`` on count as frequent.
 
-    Any two sets whose Jaccard similarity is ``percent`` or more share a key.
+    Any two sets whose Jaccard similarity is ``percent`` or more share a key,
+    and among these one at which they share no more tokens than the second
+    result says, for either of them.
     """
     n = len(tokens)
-    shared = -(-percent * n // 100)  # n-grams that any similar set has in common with this one
+    shared = -(-percent * n // 100)  # tokens that any similar set has in common with this one
     prefix = tokens[: n - shared + 1]
-    rare = prefix[: np.searchsorted(prefix, np.uint64(frequent_from))]
-    if len(rare) == len(prefix):
-        return rare
-    keys = [rare]
-    if shared <= classes:  # a similar set may share too few for two in one class
-        keys.append(prefix[len(rare) :])
-    longer = tokens[len(rare) : n - shared + 1 + classes]
-    kind = mix(longer) % np.uint64(classes)
-    for k in range(classes):
-        own = longer[kind == k]
-        one, other = np.triu_indices(len(own), 1)
-        keys.append(mix(mix(own[one]) + own[other]))
-    return np.concatenate(keys)
+    n_rare = int(np.searchsorted(prefix, np.uint64(frequent_from)))
+    # A small set may share too few tokens for two in one class, and a large one
+    # would have too many pairs. Similar sets differ in size, so those close to
+    # the limit have keys of both kinds.
+    single = len(prefix) if shared <= classes or n * 100 >= MAX_PAIRED * percent else n_rare
+    keys, rests = [prefix[:single]], [n - np.arange(single)]
+    if n_rare < len(prefix) and n <= MAX_PAIRED:
+        longer = tokens[n_rare : n - shared + 1 + classes]
+        kind = mix(longer) % np.uint64(classes)
+        for k in range(classes):
+            at = np.flatnonzero(kind == k)
+            one, other = np.triu_indices(len(at), 1)
+            keys.append(mix(mix(longer[at[one]]) + longer[at[other]]))
+            # Up to one token of each other class may be shared before.
+            rests.append(n - n_rare - at[one] + classes - 1)
+    return np.concatenate(keys), np.concatenate(rests).astype(np.int32)
 
 
 def _describe(size: int, percent: int, levels: np.ndarray, frequent: int):
@@ -126,15 +133,16 @@ def _describe(size: int, percent: int, levels: np.ndarray, frequent: int):
                 tokens = levels[(runs % np.uint64(COUNTERS)).astype(np.int64)] << _HASH_BITS | runs >> (np.uint64(64) - _HASH_BITS)
                 ends = np.cumsum(sizes)
                 sets = [np.unique(tokens[end - n : end]) for end, n in zip(ends.tolist(), sizes.tolist(), strict=True)]
-                keys = [signatures(s, frequent << int(_HASH_BITS), percent) if len(s) else s for s in sets]
+                keys, rests = zip(*(signatures(s, frequent << int(_HASH_BITS), percent) if len(s) else (s, s) for s in sets), strict=True)
+                n_keys = np.array([len(k) for k in keys])
                 prints = [np.array([mix(s + np.uint64(k)).sum() if len(s) else 0 for s in sets], dtype=np.uint64) for k in (1, 2)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.slice(row, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
                         *(pa.array(p.view(np.int64)) for p in prints),
-                        lists(np.concatenate(keys).view(np.int64), np.array([len(k) for k in keys])),
+                        lists(np.concatenate(keys).view(np.int64), n_keys), lists(np.concatenate(rests).astype(np.int32), n_keys),
                     ],
-                    names=["doc_id", "n_shingles", "print1", "print2", "keys"],
+                    names=["doc_id", "n_shingles", "print1", "print2", "keys", "rests"],
                 )
 
     return describe
@@ -174,12 +182,22 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _possible(n: str, rest: str, other_n: str, other_rest: str, percent: int) -> Column:
+    """Whether two sets that meet at a key can be similar enough if it is the first at which they do."""
+    n, rest, other_n, other_rest = map(F.col, (n, rest, other_n, other_rest))
+    return F.least(rest, other_rest) * (100 + percent) >= (n + other_n) * percent
+
+
+def _similar(texts: DataFrame, pairs: DataFrame, size: int, percent: int, path: str) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough, compared in full."""
+    wanted = _filter_of(pairs.select(F.explode(F.array("a", "b")).alias("node")))
+    found = texts.where("doc_id is not null").withColumn("bit", _bit("doc_id")).mapInArrow(_sets(size, wanted), "doc_id bigint, shingles array<bigint>")
+    sets = _stored(found, f"{path}_sets")
     one, other = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"set_{k}")) for k in "ab")
     both = pairs.join(one, "a").join(other, "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(shared * 100 >= (F.size("set_a") + F.size("set_b") - shared) * percent).select("a", "b")
+    similar = both.where(shared * 100 >= (F.size("set_a") + F.size("set_b") - shared) * percent)
+    return _stored(similar.select("a", "b"), path)
 
 
 def near_duplicates(
@@ -207,41 +225,38 @@ def near_duplicates(
     described = _stored(
         texts.mapInArrow(
             _describe(size, percent, levels, frequent),
-            "doc_id bigint, n_shingles bigint, print1 bigint, print2 bigint, keys array<bigint>",
+            "doc_id bigint, n_shingles bigint, print1 bigint, print2 bigint, keys array<bigint>, rests array<int>",
         ),
         f"{root}/described",
     )
     same = ["n_shingles", "print1", "print2"]
-    distinct = described.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("node"), F.any_value("keys").alias("keys"))
+    distinct = described.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(
+        F.min("doc_id").alias("node"), F.any_value("keys").alias("keys"), F.any_value("rests").alias("rests")
+    )
 
-    postings = distinct.select("node", F.col("n_shingles").alias("n"), F.explode("keys").alias("key"))
+    # ``rest`` limits what two sets can share if a key is the first at which they meet.
+    postings = distinct.select("node", F.col("n_shingles").cast("int").alias("n"), F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("rests").alias("rest"))))
     by_key = Window.partitionBy("key")
     meeting = _stored(
-        postings.withColumn("pivot", F.min(F.struct("node", "n")).over(by_key)).withColumn("last", F.max("node").over(by_key))
+        postings.withColumn("pivot", F.min(F.struct("node", "n", "rest")).over(by_key)).withColumn("last", F.max("node").over(by_key))
         .where("last != pivot.node").drop("last"),
         f"{root}/meeting",
     )
-    sets = _stored(
-        texts.withColumn("bit", _bit("doc_id")).where("doc_id is not null")
-        .mapInArrow(_sets(size, _filter_of(meeting.select("node"))), "doc_id bigint, shingles array<bigint>"),
-        f"{root}/sets",
-    )
 
-    comparable = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent
-    with_pivot = meeting.where("node != pivot.node").where(comparable(F.col("n"), F.col("pivot.n")))
-    links = _stored(_similar(with_pivot.select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct(), sets, percent), f"{root}/links")
+    with_pivot = meeting.where("node != pivot.node").where(_possible("n", "rest", "pivot.n", "pivot.rest", percent))
+    pairs = _stored(with_pivot.select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct(), f"{root}/pairs")
+    links = _similar(texts, pairs, size, percent, f"{root}/links")
     components = connected_components(links)
 
     # Texts that meet but aren't connected yet are compared with each other.
-    known = meeting.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_ = known.where("node != pivot.node").select("key", "node", "n", "component")
-    one, other = (open_.select("key", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "n", "component"))) for k in "ab")
-    rest = (
-        one.join(other, "key")
-        .where(F.col("component_a") < F.col("component_b")).where(comparable(F.col("n_a"), F.col("n_b")))
+    known = meeting.where("node != pivot.node").join(components, "node", "left")
+    open_ = known.select("key", "node", "n", "rest", F.coalesce("component", "node").alias("component"))
+    one, other = (open_.select("key", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "n", "rest", "component"))) for k in "ab")
+    unconnected = (
+        one.join(other, "key").where("component_a < component_b").where(_possible("n_a", "rest_a", "n_b", "rest_b", percent))
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     )
-    more = _stored(_similar(rest, sets, percent), f"{root}/more_links")
+    more = _similar(texts, _stored(unconnected, f"{root}/more_pairs"), size, percent, f"{root}/more_links")
     components = connected_components(links.union(more))
 
     groups = distinct.select(*same, "node").join(components, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
