@@ -34,7 +34,7 @@ MAX_ENTRIES = 150
 MIN_LETTERS, MAX_LETTERS = 4, 12
 # An entry occurs this many times as often in toxic texts as in others, and chance
 # would explain its counts exp(MIN_SURPRISE) times worse.
-MIN_RATIO, MIN_SURPRISE = 12.0, 14.0
+MIN_RATIO, MIN_SURPRISE = 4.0, 14.0
 # Allowed edits by length: none below 5 letters, then one, then two from 10 on.
 EDITS_FROM = (5, 10)
 CONTEXT_WORDS = 5
@@ -58,8 +58,10 @@ def build_automaton(entries: list[tuple[str, bool]], edits_from: tuple[int, ...]
     """Intersect the trie of ``entries`` with Levenshtein automata.
 
     An entry is a text and whether it is a whole word; otherwise any word that
-    begins with it is accepted. A state is the set of trie nodes that can be
-    reached, each with the fewest edits. An entry with the fewest edits wins.
+    begins with it, or with a misspelling of it, is accepted. A state is the set
+    of trie nodes that can be reached, each with the fewest edits; a beginning
+    that is complete has a node of its own (a negative number) that any further
+    letter leaves as it is. An entry with the fewest edits wins.
     """
     children: list[dict[str, int]] = [{}]
     ends: dict[int, tuple[int, bool]] = {}
@@ -76,39 +78,36 @@ def build_automaton(entries: list[tuple[str, bool]], edits_from: tuple[int, ...]
             allowed[node] = max(allowed[node], edits)
         ends[node] = (number, whole)
 
+    limits = [sum(len(text) >= n for n in edits_from) for text, _ in entries]
+
     def closed(reached: dict[int, int]) -> frozenset:
-        """Add the nodes that are reached by leaving out letters of an entry."""
+        """Add the nodes that are reached by leaving out letters of an entry, and complete beginnings."""
         todo = sorted(reached.items(), key=lambda x: x[1])
         for node, edits in todo:
-            if reached[node] == edits:
+            if node >= 0 and reached[node] == edits:
                 for child in children[node].values():
                     if edits + 1 <= allowed[child] and edits + 1 < reached.get(child, 99):
                         reached[child] = edits + 1
                         todo.append((child, edits + 1))
-        return frozenset(reached.items())
+        complete = [(edits, ends[node][0]) for node, edits in reached.items() if node in ends and not ends[node][1] and edits <= limits[ends[node][0]]]
+        complete += [(edits, -node - 1) for node, edits in reached.items() if node < 0]
+        if not complete:
+            return frozenset(reached.items())
+        edits, number = min(complete)
+        # Only nodes that can still do better matter.
+        return frozenset({(-number - 1, edits), *((node, e) for node, e in reached.items() if node >= 0 and e < edits)})
 
     letters = sorted({letter for text, _ in entries for letter in text})
-    limits = [sum(len(text) >= n for n in edits_from) for text, _ in entries]
     start = closed({0: 0})
     numbers, states, steps = {start: 0}, [start], []
-    kept: dict[frozenset, tuple[int, int]] = {}  # beginnings that were complete on the way to a state
-
-    def accepted(state: frozenset, stems_only: bool) -> tuple[int, int] | None:
-        found = [(edits, ends[node][0]) for node, edits in state if node in ends and edits <= limits[ends[node][0]] and not (stems_only and ends[node][1])]
-        return min(found) if found else None
-
     for state in states:  # grows while it is read
         row = []
         for letter in [*letters, None]:
-            done = accepted(state, True) if state not in kept else kept[state]
-            if done is not None and done[0] == 0:
-                row.append(numbers[state])  # whatever follows an exact beginning is accepted
-                continue
             reached: dict[int, int] = {}
             for node, edits in state:
-                options = [(child, edits + (own != letter)) for own, child in children[node].items()] + [(node, edits + 1)]
+                options = [(node, edits)] if node < 0 else [(child, edits + (own != letter)) for own, child in children[node].items()] + [(node, edits + 1)]
                 for target, cost in options:
-                    if cost <= allowed[target] and cost < reached.get(target, 99):
+                    if (target < 0 or cost <= allowed[target]) and cost < reached.get(target, 99):
                         reached[target] = cost
             following = closed(reached)
             if following not in numbers:
@@ -116,7 +115,12 @@ def build_automaton(entries: list[tuple[str, bool]], edits_from: tuple[int, ...]
                 states.append(following)
             row.append(numbers[following])
         steps.append(row)
-    final = [accepted(state, False) or (0, -1) for state in states]
+
+    def accepted(state: frozenset) -> tuple[int, int]:
+        found = [(edits, -node - 1 if node < 0 else ends[node][0]) for node, edits in state if node < 0 or node in ends and edits <= limits[ends[node][0]]]
+        return min(found, default=(0, -1))
+
+    final = [accepted(state) for state in states]
     return Automaton(
         np.array([ord(x) for x in letters], dtype=np.uint32), np.array(steps, dtype=np.int32),
         np.array([x[1] for x in final], dtype=np.int32), np.array([x[0] for x in final], dtype=np.int8),
