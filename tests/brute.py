@@ -136,8 +136,9 @@ def capacity_ledger(d: str) -> dict[int, tuple[bool, decimal.Decimal]]:
     weights = defaultdict(set)
     for r in coll.itertuples():
         w = _none(r.weight)
-        if w is not None and w > 0:
+        if w is not None:
             weights[int(r.collection_id)].add(w)
+    weights = {k: v for k, v in weights.items() if len(v) == 1 and min(v) > 0}
     cap = {int(r.plant_id): r.capacity for r in plant.itertuples()}
     rows = []
     for r in disp.itertuples():

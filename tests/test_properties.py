@@ -122,24 +122,21 @@ def test_weight_by_city_is_ordered_heaviest_first(spark, small_dir):
     assert all(r.total_weight is not None for r in rows[: len(weights)])
 
 
-def test_weight_by_city_seed_case(spark):
+def test_weight_by_city_sums_per_city(spark):
     client = spark.createDataFrame(
-        [(101, "a", None, "Springfield", None), (102, "b", None, "Springfield", None),
-         (103, "c", None, "Riverside", None), (104, "d", None, "Riverside", None),
-         (105, "e", None, "Metropolis", None), (106, "f", None, "Metropolis", None)], SCHEMAS["client"])
-    loads = [(1001, 101, "150.50"), (1002, 102, "200.75"), (1003, 103, "180.25"), (1004, 104, "300.00"),
-             (1005, 105, "120.50"), (1006, 106, "175.80")]
+        [(1, "k", None, "Oulu", None), (2, "l", None, "Turku", None), (3, "m", None, "Oulu", None)], SCHEMAS["client"])
+    loads = [(11, 1, "12.25"), (12, 2, "40.00"), (13, 3, "7.05"), (14, 2, "0.70")]
     coll = spark.createDataFrame(
-        [(i, "A", 1, c, 201, None, D(w), "COMPLETED", None) for i, c, w in loads], SCHEMAS["collection"])
+        [(i, "A", 9, c, 3, None, D(w), "PENDING", None) for i, c, w in loads], SCHEMAS["collection"])
     got = [(r.city, r.total_weight, r.loads) for r in R.weight_by_city(coll, client).collect()]
-    assert got == [("Riverside", D("480.25"), 2), ("Springfield", D("351.25"), 2), ("Metropolis", D("296.30"), 2)]
+    assert got == [("Turku", D("40.70"), 2), ("Oulu", D("19.30"), 2)]
 
 
 def test_average_rounds_half_away_from_zero(spark):
-    df = spark.createDataFrame([(1, D("150.50")), (1, D("200.75"))], "k int, w decimal(10,2)")
+    df = spark.createDataFrame([(1, D("2.01")), (1, D("2.04"))], "k int, w decimal(10,2)")
     from wasteflow.functions.columns import avg_half_up
 
-    assert df.groupBy("k").agg(avg_half_up("w").alias("a")).first().a == D("175.63")
+    assert df.groupBy("k").agg(avg_half_up("w").alias("a")).first().a == D("2.03")
 
 
 def test_heaviest_loads_plans_as_take_ordered(spark, small_dir):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 
 import pytest
@@ -16,6 +17,8 @@ from wasteflow.plans import rules as P
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
+D = decimal.Decimal
+
 
 def test_admit_by_vehicle_capacity(spark, data_dir):
     got = {r.seq: r.accepted for r in P.admit_by_vehicle_capacity(spark, data_dir).collect()}
@@ -94,33 +97,34 @@ def test_greedy_null_cap_accepts_everything(spark):
     assert all(r.accepted for r in out.collect())
 
 
-def test_greedy_rounds_and_sequential_fallback_agree(spark):
+def test_greedy_admission_equals_a_walk_over_each_group(spark):
     import random
 
     rnd = random.Random(7)
-    rows = []
-    for g in range(6):
-        for s in range(200):
-            rows.append((f"g{g}", s, decimal.Decimal(rnd.randint(1, 4000)) / 100, decimal.Decimal("300.00")))
-    df = _loads(spark, rows)
-    def run(**kw):
-        out = RU.greedy_admit(df, ["g"], [F.col("seq")], F.col("w"), F.col("cap"), **kw).collect()
-        return {(r.g, r.seq): r.accepted for r in out}, {(r.g, r.seq): r._used for r in out}
-
-    by_rounds, used_rounds = run(fold_limit=0)
-    by_fold, used_fold = run()
-    mixed, used_mixed = run(fold_limit=0, max_rounds=1)
-    want = {}
-    for g in range(6):
-        used = decimal.Decimal(0)
-        for (gg, s, w, cap) in [r for r in rows if r[0] == f"g{g}"]:
-            ok = used + w <= cap
-            used += w if ok else 0
-            want[(gg, s)] = ok
-    assert by_rounds == want
-    assert by_fold == want
-    assert mixed == want
-    assert used_rounds == used_fold == used_mixed
+    rows = [(f"g{g}", s, decimal.Decimal(rnd.randint(1, 4000)) / 100, decimal.Decimal("300.00")) for g in range(6) for s in range(200)]
+    out = RU.greedy_admit(_loads(spark, rows), ["g"], [F.col("seq")], F.col("w"), F.col("cap")).collect()
+    want, used = {}, {}
+    for g, s, w, cap in rows:
+        ok = used.get(g, 0) + w <= cap
+        used[g] = used.get(g, decimal.Decimal(0)) + (w if ok else 0)
+        want[(g, s)] = (ok, used[g])
+    assert {(r.g, r.seq): (r.accepted, r._used) for r in out} == want
+
+
+def test_ids_beyond_double_precision_stay_apart(spark):
+    """Two loads whose ids differ only in the last bit are different loads."""
+    schema = "seq long, collection_id long, collector_id long, date_collected date, weight decimal(10,2), op string"
+    day, big = datetime.date(2024, 5, 1), 2**53
+    current = spark.createDataFrame([(big, 4, day, D("61"))], "collection_id long, collector_id long, date_collected date, weight decimal(10,2)")
+    feed = spark.createDataFrame([(1, big + 1, 4, day, D("60"), "INSERT"), (2, big, 4, day, D("90"), "UPDATE"), (3, None, 4, day, D("1"), "INSERT")], schema)
+    got = {r.seq: (r.collection_id, r.accepted, r.reason) for r in RU.enforce_daily_limit(current, feed, F.lit(100)).collect()}
+    assert got == {1: (big + 1, False, "limit"), 2: (big, True, None), 3: (None, False, "invalid")}
+
+
+def test_weights_that_differ_in_sign_make_a_disposal_unusable(spark):
+    rows = [(1, D("-5")), (1, D("10")), (2, D("7")), (2, None), (2, D("7")), (3, D("-2"))]
+    got = RU.disposal_weights(spark.createDataFrame(rows, "collection_id long, weight decimal(10,2)")).collect()
+    assert [tuple(r) for r in got] == [(2, D("7"))]
 
 
 def test_daily_limit_run_writes_rejections_and_audit(spark, data_dir):

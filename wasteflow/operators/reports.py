@@ -451,11 +451,6 @@ def site_union(exports: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def sites_of(collection: DataFrame, sites: tuple[str, ...] = ("A", "B")) -> DataFrame:
-    """The union of the site exports when they share one table: one scan filtered on ``site``."""
-    return collection.where(F.col("site").isin(*sites))
-
-
 def federated_type_report(collections: DataFrame) -> DataFrame:
     """Loads, total and rounded average weight per (site, type) plus site 'ALL' per type.
 
@@ -533,8 +528,8 @@ def collector_overload_days(collection: DataFrame, collector: DataFrame) -> Data
     )
 
 
-def approx_recycling_loads(collection: DataFrame, waste_type: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct recyclable load ids per collector.
+def approx_recycling_loads(collection: DataFrame, waste_type: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct recyclable load ids per collector.
 
     Sketches merge map-side, so the shuffle carries one small sketch per
     collector and task instead of the ids.
@@ -545,5 +540,5 @@ def approx_recycling_loads(collection: DataFrame, waste_type: DataFrame, rsd: fl
     return (
         collection.join(recyclable, "type_id", "left_semi")
         .groupBy("collector_id")
-        .agg(F.approx_count_distinct("collection_id", rsd).cast("double").alias("loads_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("collection_id", lg_k)).cast("double").alias("loads_estimate"))
     )

@@ -193,7 +193,7 @@ def two_site_transaction_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     v_path = write_snapshot(C.transaction_groups(t.collection_change, t.disposal), f"{base}/transactions")
     verdict = spark.read.parquet(v_path)
     kept = verdict.where("kept").select("txn_id")
-    write_snapshot(t.collection_change.join(kept, "txn_id", "left_semi"), f"{base}/kept_changes")
+    write_snapshot(C.feed(t.collection_change).join(kept, "txn_id", "left_semi"), f"{base}/kept_changes")
     write_snapshot(t.disposal.join(kept, "txn_id", "left_semi"), f"{base}/kept_disposals")
     write_snapshot(verdict.where(~F.col("kept")), f"{base}/dropped_transactions")
     return verdict

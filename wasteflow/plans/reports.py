@@ -359,7 +359,7 @@ def federated_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
     table here, the union is one scan filtered on the site.
     """
     t = Tables(spark, data_dir)
-    R.sites_of(t.collection).createOrReplaceTempView("collection_all")
+    t.collection.createOrReplaceTempView("collection_all")
     return R.federated_type_report(spark.table("collection_all"))
 
 

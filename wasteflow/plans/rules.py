@@ -117,17 +117,10 @@ def daily_limit_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def capacity_inputs(t: Tables) -> DataFrame:
     """Disposals with a usable weight and a known plant, with the plant's opening capacity.
 
-    A disposal's weight is the one distinct non-NULL weight above zero among
-    the collection rows of its load; disposals without exactly one such value,
-    or with a NULL or unknown plant, are skipped.
+    See ``disposal_weights``; disposals without a usable weight, or with a NULL
+    or unknown plant, are skipped.
     """
-    weights = (
-        t.collection.where(F.col("weight") > 0)
-        .groupBy("collection_id")
-        .agg(F.count_distinct("weight").alias("_n"), F.max("weight").alias("weight"))
-        .where(F.col("_n") == 1)
-        .drop("_n")
-    )
+    weights = RU.disposal_weights(t.collection)
     plants = checked_broadcast(t.processing_plant.select("plant_id", "capacity"))
     return (
         t.disposal.select("disposal_id", "collection_id", "plant_id", "status", "recorded_at")
@@ -242,8 +235,8 @@ def guarded_collection_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 # that visit each group's rows one at a time, carrying the capacity used.
 
 _DISPOSAL_WEIGHT_SQL = """
-SELECT collection_id, MAX(weight) AS weight FROM collection WHERE weight > 0
-GROUP BY collection_id HAVING COUNT(DISTINCT weight) = 1
+SELECT collection_id, MAX(weight) AS weight FROM collection
+GROUP BY collection_id HAVING COUNT(DISTINCT weight) = 1 AND MAX(weight) > 0
 """
 
 CAPACITY_LEDGER_SQL = f"""
