@@ -237,8 +237,8 @@ def test_secrets_are_found_and_masked(spark, docs, rows, empty):
     loose = value(40)
     texts += [(400, f"see {loose} and PassWord : 'abcdef' AKIA{'Z' * 16} token=abc"), (401, None)]
     frame = spark.createDataFrame(texts, "doc_id long, text string")
-    ratios = secret_scan.learn_ratios(frame)
-    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.found] for r in frame.select("doc_id", secret_scan.secrets("text", ratios).alias("found")).collect()}
+    model = secret_scan.learn_randomness(frame)
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.found] for r in frame.select("doc_id", secret_scan.secrets("text", model).alias("found")).collect()}
     assert all([s[0] for s in found[i]] == ["assign"] for i in range(400)) and found[401] == []
     assert [s[0] for s in found[400]] == ["random", "assign", "access"] and found[400][0][1:] == (4, 44)
     clean = {r.doc_id: r.text for r in secret_scan.redact(frame).collect()}
