@@ -123,39 +123,56 @@ def signatures(tokens: np.ndarray, frequent_from: int, percent: int = MIN_PERCEN
     return np.concatenate(keys), np.concatenate(rests).astype(np.int32)
 
 
-def _describe(size: int, percent: int, levels: np.ndarray, frequent: int):
+def _split(values: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """The sorted distinct values of each text, which has ``sizes`` consecutive ones."""
+    ends = np.cumsum(sizes)
+    return [np.unique(values[end - n : end]) for end, n in zip(ends.tolist(), sizes.tolist(), strict=True)]
+
+
+def _describe(size: int):
+    """The size of each set, and two sums of hashes that only equal sets share."""
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.columns
             for row, data, offsets in blocks(texts):
-                runs, sizes = shingles(data, offsets, size)
-                # The frequency goes into the highest bits, so that rare n-grams sort first.
-                tokens = levels[(runs % np.uint64(COUNTERS)).astype(np.int64)] << _HASH_BITS | runs >> (np.uint64(64) - _HASH_BITS)
-                ends = np.cumsum(sizes)
-                sets = [np.unique(tokens[end - n : end]) for end, n in zip(ends.tolist(), sizes.tolist(), strict=True)]
-                keys, rests = zip(*(signatures(s, frequent << int(_HASH_BITS), percent) if len(s) else (s, s) for s in sets), strict=True)
-                n_keys = np.array([len(k) for k in keys])
+                sets = _split(*shingles(data, offsets, size))
                 prints = [np.array([mix(s + np.uint64(k)).sum() if len(s) else 0 for s in sets], dtype=np.uint64) for k in (1, 2)]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        ids.slice(row, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
-                        *(pa.array(p.view(np.int64)) for p in prints),
-                        lists(np.concatenate(keys).view(np.int64), n_keys), lists(np.concatenate(rests).astype(np.int32), n_keys),
-                    ],
-                    names=["doc_id", "n_shingles", "print1", "print2", "keys", "rests"],
+                    [ids.slice(row, len(sets)), pa.array([len(s) for s in sets], pa.int64()), *(pa.array(p.view(np.int64)) for p in prints)],
+                    names=["doc_id", "n_shingles", "print1", "print2"],
                 )
 
     return describe
 
 
+def _index(size: int, percent: int, levels: np.ndarray, frequent: int, wanted: np.ndarray):
+    """Index entries of the texts whose ``bit`` is wanted."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(wanted[batch["bit"].to_numpy()]))
+            for row, data, offsets in blocks(batch["text"]):
+                runs, sizes = shingles(data, offsets, size)
+                # The frequency goes into the highest bits, so that rare n-grams sort first.
+                tokens = levels[(runs % np.uint64(COUNTERS)).astype(np.int64)] << _HASH_BITS | runs >> (np.uint64(64) - _HASH_BITS)
+                sets = _split(tokens, sizes)
+                keys, rests = zip(*(signatures(s, frequent << int(_HASH_BITS), percent) if len(s) else (s, s) for s in sets), strict=True)
+                n_keys = [len(k) for k in keys]
+                nodes = np.repeat(batch["doc_id"].slice(row, len(sets)).to_numpy(), n_keys)
+                n = np.repeat(np.array([len(s) for s in sets], dtype=np.int32), n_keys)
+                columns = nodes, n, np.concatenate(keys).view(np.int64), np.concatenate(rests).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "n", "key", "rest"])
+
+    return index
+
+
 def _sets(size: int, wanted: np.ndarray):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(wanted[batch["bit"].to_numpy()]))
             for row, data, offsets in blocks(batch["text"]):
-                runs, sizes = shingles(data, offsets, size)
-                ends = np.cumsum(sizes)
-                found = [np.unique(runs[end - n : end]) for end, n in zip(ends.tolist(), sizes.tolist(), strict=True)]
+                found = _split(*shingles(data, offsets, size))
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(row, len(found)), lists(np.concatenate(found).view(np.int64), np.array([len(s) for s in found]))],
                     names=["doc_id", "shingles"],
@@ -168,6 +185,10 @@ def _bit(column: str):
     return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)).cast("int")
 
 
+def _with_bit(texts: DataFrame) -> DataFrame:
+    return texts.where("doc_id is not null").withColumn("bit", _bit("doc_id"))
+
+
 def _filter_of(ids: DataFrame) -> np.ndarray:
     """A table of FILTER_BITS flags that holds all ``ids``, and few others unless there are millions."""
     bits = ids.select(_bit(ids.columns[0]).alias("bit"))
@@ -191,7 +212,7 @@ def _possible(n: str, rest: str, other_n: str, other_rest: str, percent: int) ->
 def _similar(texts: DataFrame, pairs: DataFrame, size: int, percent: int, path: str) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough, compared in full."""
     wanted = _filter_of(pairs.select(F.explode(F.array("a", "b")).alias("node")))
-    found = texts.where("doc_id is not null").withColumn("bit", _bit("doc_id")).mapInArrow(_sets(size, wanted), "doc_id bigint, shingles array<bigint>")
+    found = _with_bit(texts).mapInArrow(_sets(size, wanted), "doc_id bigint, shingles array<bigint>")
     sets = _stored(found, f"{path}_sets")
     one, other = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"set_{k}")) for k in "ab")
     both = pairs.join(one, "a").join(other, "b")
@@ -222,24 +243,19 @@ def near_duplicates(
     counts = count_shingles(texts.select("text"), size)
     levels = np.log2(counts + 1).astype(np.uint64)
     frequent = int(np.ceil(np.log2(max(FREQUENT_LEAST, FREQUENT_SHARE * counts.mean()))))
-    described = _stored(
-        texts.mapInArrow(
-            _describe(size, percent, levels, frequent),
-            "doc_id bigint, n_shingles bigint, print1 bigint, print2 bigint, keys array<bigint>, rests array<int>",
-        ),
-        f"{root}/described",
-    )
+    described = _stored(texts.mapInArrow(_describe(size), "doc_id bigint, n_shingles bigint, print1 bigint, print2 bigint"), f"{root}/described")
     same = ["n_shingles", "print1", "print2"]
-    distinct = described.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(
-        F.min("doc_id").alias("node"), F.any_value("keys").alias("keys"), F.any_value("rests").alias("rests")
-    )
+    distinct = described.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("node"))
 
+    # One text of each group of copies is indexed. A few copies may pass the
+    # filter too; they are linked like any others.
     # ``rest`` limits what two sets can share if a key is the first at which they meet.
-    postings = distinct.select("node", F.col("n_shingles").cast("int").alias("n"), F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("rests").alias("rest"))))
+    wanted = _filter_of(distinct.select("node"))
+    postings = _with_bit(texts).mapInArrow(_index(size, percent, levels, frequent, wanted), "node bigint, n int, key bigint, rest int")
     by_key = Window.partitionBy("key")
     meeting = _stored(
         postings.withColumn("pivot", F.min(F.struct("node", "n", "rest")).over(by_key)).withColumn("last", F.max("node").over(by_key))
-        .where("last != pivot.node").drop("last"),
+        .where("last != pivot.node").drop("last").distinct(),
         f"{root}/meeting",
     )
 
