@@ -11,7 +11,8 @@ there are classes, so that one class holds two of them.
 
 Texts that meet in the index are compared in full. Copies with equal sets are
 compared once. Within a group that meets, each text is first compared with one
-of them, and then only with texts that aren't yet known to be connected.
+of them, and then only with texts that aren't yet known to be connected. A
+short bitmap of each set rules out most pairs just below the limit before that.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ COUNTERS = 1 << 20
 CHUNK = 1 << 16
 # An n-gram is frequent if its counter holds this many times the average, and at least this many.
 FREQUENT_SHARE, FREQUENT_LEAST = 4, 64
+# 64-bit words of a set's bitmap.
+BITMAP_WORDS = 4
 # Bits of the filter that keeps the sets of texts worth comparing.
 FILTER_BITS = 1 << 24
 
@@ -129,8 +132,18 @@ def _split(values: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
     return [np.unique(values[end - n : end]) for end, n in zip(ends.tolist(), sizes.tolist(), strict=True)]
 
 
+def _bitmap(tokens: np.ndarray) -> np.ndarray:
+    """One bit per bucket of hashes: whether the number of tokens in it is odd.
+
+    Every token that only one of two sets has changes one bit, so the bitmaps of
+    two sets differ in no more bits than the sets do in tokens.
+    """
+    odd = np.bincount((tokens % np.uint64(64 * BITMAP_WORDS)).astype(np.int64), minlength=64 * BITMAP_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _describe(size: int):
-    """The size of each set, and two sums of hashes that only equal sets share."""
+    """The size of each set, two sums of hashes that only equal sets share, and its bitmap."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,8 +152,11 @@ def _describe(size: int):
                 sets = _split(*shingles(data, offsets, size))
                 prints = [np.array([mix(s + np.uint64(k)).sum() if len(s) else 0 for s in sets], dtype=np.uint64) for k in (1, 2)]
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(row, len(sets)), pa.array([len(s) for s in sets], pa.int64()), *(pa.array(p.view(np.int64)) for p in prints)],
-                    names=["doc_id", "n_shingles", "print1", "print2"],
+                    [
+                        ids.slice(row, len(sets)), pa.array([len(s) for s in sets], pa.int64()), *(pa.array(p.view(np.int64)) for p in prints),
+                        lists(np.concatenate([_bitmap(s) for s in sets]), np.full(len(sets), BITMAP_WORDS)),
+                    ],
+                    names=["doc_id", "n_shingles", "print1", "print2", "bitmap"],
                 )
 
     return describe
@@ -209,6 +225,12 @@ def _possible(n: str, rest: str, other_n: str, other_rest: str, percent: int) ->
     return F.least(rest, other_rest) * (100 + percent) >= (n + other_n) * percent
 
 
+def _close(n: str, bitmap: str, other_n: str, other_bitmap: str, percent: int) -> Column:
+    """Whether two sets can be similar enough, by the number of bits in which their bitmaps differ."""
+    differing = sum(F.bit_count(F.col(bitmap)[i].bitwiseXOR(F.col(other_bitmap)[i])) for i in range(BITMAP_WORDS))
+    return differing * (100 + percent) <= (F.col(n) + F.col(other_n)) * (100 - percent)
+
+
 def _similar(texts: DataFrame, pairs: DataFrame, size: int, percent: int, path: str) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough, compared in full."""
     wanted = _filter_of(pairs.select(F.explode(F.array("a", "b")).alias("node")))
@@ -243,9 +265,9 @@ def near_duplicates(
     counts = count_shingles(texts.select("text"), size)
     levels = np.log2(counts + 1).astype(np.uint64)
     frequent = int(np.ceil(np.log2(max(FREQUENT_LEAST, FREQUENT_SHARE * counts.mean()))))
-    described = _stored(texts.mapInArrow(_describe(size), "doc_id bigint, n_shingles bigint, print1 bigint, print2 bigint"), f"{root}/described")
     same = ["n_shingles", "print1", "print2"]
-    distinct = described.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("node"))
+    described = _stored(texts.mapInArrow(_describe(size), f"doc_id bigint, {', '.join(f'{c} bigint' for c in same)}, bitmap array<bigint>"), f"{root}/described")
+    distinct = described.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("node"), F.min("bitmap").alias("bitmap"))
 
     # One text of each group of copies is indexed. A few copies may pass the
     # filter too; they are linked like any others.
@@ -255,6 +277,7 @@ def near_duplicates(
     by_key = Window.partitionBy("key")
     meeting = _stored(
         postings.withColumn("pivot", F.min(F.struct("node", "n", "rest")).over(by_key)).withColumn("last", F.max("node").over(by_key))
+        .withColumn("crowded", F.count("*").over(by_key) > 2)
         .where("last != pivot.node").drop("last").distinct(),
         f"{root}/meeting",
     )
@@ -265,11 +288,12 @@ def near_duplicates(
     components = connected_components(links)
 
     # Texts that meet but aren't connected yet are compared with each other.
-    known = meeting.where("node != pivot.node").join(components, "node", "left")
-    open_ = known.select("key", "node", "n", "rest", F.coalesce("component", "node").alias("component"))
-    one, other = (open_.select("key", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "n", "rest", "component"))) for k in "ab")
+    nodes = distinct.select("node", "bitmap").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    open_ = meeting.where("crowded and node != pivot.node").join(nodes, "node").select("key", "node", "n", "rest", "bitmap", "component")
+    one, other = (open_.select("key", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "n", "rest", "bitmap", "component"))) for k in "ab")
     unconnected = (
         one.join(other, "key").where("component_a < component_b").where(_possible("n_a", "rest_a", "n_b", "rest_b", percent))
+        .where(_close("n_a", "bitmap_a", "n_b", "bitmap_b", percent))
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     )
     more = _similar(texts, _stored(unconnected, f"{root}/more_pairs"), size, percent, f"{root}/more_links")
