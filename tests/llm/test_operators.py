@@ -217,6 +217,35 @@ def test_quoted_slurs_are_not_abuse(spark, docs, rows, empty):
     assert docs.withColumn("found", toxicity.toxicity("text", model)).where("found.score between 0 and 1").count() == len(rows)
 
 
+def test_copies_of_a_toxic_text_do_not_hide_toxic_words(spark):
+    """Insults, texts and labels are made up for the test."""
+    rnd = random.Random(7)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    vocabulary = ["".join(rnd.choice(letters) for _ in range(8)) for _ in range(3000)]
+    texts = []
+    for i in range(900):
+        words = [rnd.choice(vocabulary) for _ in range(30)]
+        if i % 3 == 0:
+            words[rnd.randrange(30)] = ("moron", "scumbag")[i % 2]
+        texts.append((i, " ".join(words), int(i % 3 == 0)))
+    copied = [rnd.choice(vocabulary) + rnd.choice(letters) for _ in range(400)] + ["moron"]
+    for i in range(900, 1500):  # exact copies, and some with one word changed
+        copied[rnd.randrange(400)] = rnd.choice(vocabulary) if i % 5 == 0 else copied[0]
+        texts.append((i, " ".join(copied[:400] if i % 2 else copied), 1))
+    frame = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(frame.drop("toxic"), frame.select("doc_id", "toxic"))
+    assert {text[:5] for text, _ in model.entries} == {"moron", "scumb"}
+    scored = frame.where("doc_id < 900").select("toxic", toxicity.toxicity("text", model)["score"].alias("score")).collect()
+    assert sum((r.score >= 0.5) == bool(r.toxic) for r in scored) >= 0.95 * len(scored)
+
+
+def test_large_lexicons_give_the_nearest_entry():
+    entries = [(word + end, True) for word in WORDS for end in "abcdefgh"]
+    words = LetterWords(np.frombuffer(b"riverh breadq northa zzzz", dtype=np.uint8), np.array([0, 25]))
+    entry, edits = toxicity.nearest_entries(toxicity.build_automata(entries), words)
+    assert [entries[k][0] if k >= 0 else None for k in entry] == ["riverh", "breada", "northa", None] and list(edits[:3]) == [0, 1, 0]
+
+
 def test_quality_of_odd_texts(spark, docs, rows, empty):
     found = {r.doc_id: r for r in quality_rules.judge(docs).collect()}
     assert found[1].n_words == found[2].n_words == 0 and found[4].base_failed and found[5].kept

@@ -23,14 +23,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wasteflow.llm.letterwords import LetterWords
-from wasteflow.llm.samples import remainder, sample_by_class
+from wasteflow.llm.samples import one_of_each_copy, remainder, sample_by_class
 from wasteflow.llm.wordarrays import blocks, lists, mix
 from wasteflow.session import new_output_dir
 
 # Labelled documents of each class from which the model learns, about.
 SAMPLE_ROWS = 6_000
-# Entries of the lexicon, and the lengths of word beginnings that can be one.
-MAX_ENTRIES = 150
+# Entries of one automaton. Its states grow faster than its entries, so a larger lexicon has several.
+ENTRIES_AT_ONCE = 50
+# Lengths of word beginnings that can be an entry.
 MIN_LETTERS, MAX_LETTERS = 4, 12
 # An entry occurs this many times as often in toxic texts as in others, and chance
 # would explain its counts exp(MIN_SURPRISE) times worse.
@@ -145,10 +146,30 @@ def look_up(automaton: Automaton, words: LetterWords) -> np.ndarray:
     return final
 
 
+def build_automata(entries: list[tuple[str, bool]]) -> list[Automaton]:
+    """Automata that together accept what one for all ``entries`` would."""
+    automata = []
+    for start in range(0, len(entries), ENTRIES_AT_ONCE):
+        automaton = build_automaton(entries[start : start + ENTRIES_AT_ONCE])
+        automaton.entry[automaton.entry >= 0] += start
+        automata.append(automaton)
+    return automata
+
+
+def nearest_entries(automata: list[Automaton], words: LetterWords) -> tuple[np.ndarray, np.ndarray]:
+    """For each word the entry that it differs from least, -1 if none is near, and the number of edits."""
+    entry, edits = np.full(len(words), -1, dtype=np.int32), np.full(len(words), 99, dtype=np.int8)
+    for automaton in automata:
+        state = look_up(automaton, words)
+        better = (automaton.entry[state] >= 0) & (automaton.edits[state] < edits)
+        entry[better], edits[better] = automaton.entry[state[better]], automaton.edits[state[better]]
+    return entry, edits
+
+
 @dataclass
 class ToxicityModel:
     entries: list[tuple[str, bool]]
-    automaton: Automaton
+    automata: list[Automaton]
     strength: np.ndarray  # log-odds by entry and whether it is misspelled
     context: np.ndarray = field(default_factory=lambda: np.zeros(CONTEXT_PLACES + 1))  # log-odds by word near a hit; the last for quotation marks
     weights: np.ndarray = field(default_factory=lambda: np.zeros(3))
@@ -165,9 +186,9 @@ class Hits:
     context: np.ndarray
 
 
-def find_hits(words: LetterWords, automaton: Automaton) -> Hits:
-    state = look_up(automaton, words)
-    found = np.flatnonzero(automaton.entry[state] >= 0)
+def find_hits(words: LetterWords, automata: list[Automaton]) -> Hits:
+    entry, edits = nearest_entries(automata, words)
+    found = np.flatnonzero(entry >= 0)
     text = np.searchsorted(words.first, found, side="right") - 1
     beside = np.r_[-CONTEXT_WORDS:0, 1 : CONTEXT_WORDS + 1]
     near = found[:, None] + beside
@@ -186,7 +207,7 @@ def find_hits(words: LetterWords, automaton: Automaton) -> Hits:
     to = np.where(right == words.first[text + 1] - 1, words.offsets[text + 1], words.ends[right])
     quoted = (marks[words.starts[found]] > marks[from_]) & (marks[to] > marks[words.ends[found]])
     return Hits(
-        text, found, automaton.entry[state[found]], (automaton.edits[state[found]] > 0).astype(np.int64),
+        text, found, entry[found], (edits[found] > 0).astype(np.int64),
         np.c_[places, np.where(quoted, CONTEXT_PLACES, -1)],
     )
 
@@ -217,7 +238,7 @@ def learn_lexicon(sample: DataFrame, totals: dict[int, int]) -> list[tuple[str,
     # How much less likely the count would be if the entry had nothing to do with toxicity.
     surprise = F.col("toxic") * F.ln(F.col("toxic") / expected) + F.when(clean > 0, clean * F.ln(clean / (F.col("n") - expected))).otherwise(0)
     often = (F.col("toxic") / n_toxic) / ((clean + 0.5) / n_clean) >= MIN_RATIO
-    found = counted.where((F.col("toxic") > 0) & often & (surprise >= MIN_SURPRISE)).orderBy(F.desc("toxic"), "stem").limit(40 * MAX_ENTRIES).collect()
+    found = counted.where((F.col("toxic") > 0) & often & (surprise >= MIN_SURPRISE)).collect()
     by_stem = {r["stem"]: r for r in found}
     longer: dict[str, list[str]] = {}
     for stem in by_stem:
@@ -230,20 +251,20 @@ def learn_lexicon(sample: DataFrame, totals: dict[int, int]) -> list[tuple[str,
         while same := [s for s in longer.get(stem, []) if by_stem[s]["toxic"] >= 0.9 * by_stem[stem]["toxic"]]:
             stem = same[0]
         entries.append((stem.rstrip(), stem.endswith(" ")))
-    return entries[:MAX_ENTRIES]
+    return entries
 
 
 HIT_ROWS = "id bigint, toxic int, entry int, edited int, context array<int>"
 
 
-def _hit_rows(automaton: Automaton):
+def _hit_rows(automata: list[Automaton]):
     """For each hit of the labelled sample, its text's number and label, and what was found."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, labels = batch["id"].to_numpy(), batch["toxic"].to_numpy()
             for row, data, offsets in blocks(batch["text"]):
-                hits = find_hits(LetterWords(data, offsets), automaton)
+                hits = find_hits(LetterWords(data, offsets), automata)
                 at = row + hits.text
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[at]), pa.array(labels[at].astype(np.int32)), pa.array(hits.entry), pa.array(hits.edited.astype(np.int32)),
@@ -255,9 +276,9 @@ def _hit_rows(automaton: Automaton):
 
 
 def _varied(sample: DataFrame, entries: list[tuple[str, bool]]) -> list[tuple[str, bool]]:
-    """Leave out entries that nearly always stand between the same words: they come from copies of one text."""
+    """Leave out entries that nearly always stand between the same words: they come from one passage that many texts repeat."""
     exact = build_automaton(entries, edits_from=())
-    hits = sample.where("toxic = 1").mapInArrow(_hit_rows(exact), HIT_ROWS)
+    hits = sample.where("toxic = 1").mapInArrow(_hit_rows([exact]), HIT_ROWS)
     neighbours = F.countDistinct(F.col("context")[CONTEXT_WORDS - 1], F.col("context")[CONTEXT_WORDS])
     found = hits.groupBy("entry").agg(neighbours.alias("around"), F.countDistinct("id").alias("texts")).where("around >= 0.5 * texts").collect()
     return [entries[k] for k in sorted(r["entry"] for r in found)]
@@ -281,20 +302,23 @@ def _fit(features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.nda
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Fit a model to about ``rows`` labelled texts of each class.
 
-    Labels other than 0 and 1, and labels without a text, are left out.
+    Labels other than 0 and 1, and labels without a text, are left out. Copies of
+    a text count once: otherwise all words of a toxic text with many copies would
+    look toxic, and hide the words that really are.
     """
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("id"), F.col(label_col).cast("int").alias("toxic"))
     chosen = sample_by_class(known, "toxic", "id", rows).groupBy("id").agg(F.max("toxic").alias("toxic"))
     # The chosen ids are bounded by ``rows`` for each of the two classes.
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(chosen), "id").where("text is not null")
+    texts = texts.withColumn("row", F.monotonically_increasing_id())
     path = new_output_dir(docs.sparkSession, "toxicity_sample")
     texts.write.parquet(path)
-    sample = docs.sparkSession.read.schema(texts.schema).parquet(path)
+    sample = one_of_each_copy(docs.sparkSession.read.schema(texts.schema).parquet(path), "toxic")
     totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     entries = _varied(sample, learn_lexicon(sample, totals))
-    model = ToxicityModel(entries, build_automaton(entries), np.zeros((max(len(entries), 1), 2)))
+    model = ToxicityModel(entries, build_automata(entries), np.zeros((max(len(entries), 1), 2)))
 
-    hits = sample.mapInArrow(_hit_rows(model.automaton), HIT_ROWS)
+    hits = sample.mapInArrow(_hit_rows(model.automata), HIT_ROWS)
     texts_with = np.zeros((2, *model.strength.shape))
     for r in hits.groupBy("toxic", "entry", "edited").agg(F.countDistinct("id").alias("n")).collect():
         texts_with[r.toxic, r.entry, r.edited] = r.n
@@ -324,7 +348,7 @@ def _measure(model: ToxicityModel):
         for batch in batches:
             for row, data, offsets in blocks(batch["text"]):
                 n = len(offsets) - 1
-                most, total = _features(find_hits(LetterWords(data, offsets), model.automaton), model, n).T
+                most, total = _features(find_hits(LetterWords(data, offsets), model.automata), model, n).T
                 yield pa.RecordBatch.from_arrays([batch["toxic"].slice(row, n), pa.array(most), pa.array(total)], names=["toxic", "most", "total"])
 
     return measure
@@ -344,7 +368,7 @@ def toxicity(text: str | Column, model: ToxicityModel) -> Column:
         parts = []
         for _, data, offsets in blocks(texts):
             words, n = LetterWords(data, offsets), len(offsets) - 1
-            hits = find_hits(words, model.automaton)
+            hits = find_hits(words, model.automata)
             scores = 1 / (1 + np.exp(-np.clip(model.weights[0] + _features(hits, model, n) @ model.weights[1:], -30, 30)))
             begin = words.offsets[hits.text]
             found = pa.StructArray.from_arrays(
