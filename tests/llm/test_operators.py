@@ -239,6 +239,12 @@ def test_copies_of_a_toxic_text_do_not_hide_toxic_words(spark):
     assert sum((r.score >= 0.5) == bool(r.toxic) for r in scored) >= 0.95 * len(scored)
 
 
+def test_toxic_words_that_begin_ordinary_words_are_learned(spark):
+    """Texts and labels are made up for the test."""
+    texts = [(f"{_text(i, 8)} {'hell' if i % 2 else 'none'}", 1) for i in range(200)] + [(f"{_text(i, 8)} {'none' if i % 4 else 'hello'}", 0) for i in range(200, 400)]
+    assert toxicity.learn_lexicon(spark.createDataFrame(texts, "text string, toxic int"), {0: 200, 1: 200}) == [("hell", True)]
+
+
 def test_large_lexicons_give_the_nearest_entry():
     entries = [(word + end, True) for word in WORDS for end in "abcdefgh"]
     words = LetterWords(np.frombuffer(b"riverh breadq northa zzzz", dtype=np.uint8), np.array([0, 25]))

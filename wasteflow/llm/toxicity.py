@@ -251,6 +251,11 @@ def learn_lexicon(sample: DataFrame, totals: dict[int, int]) -> list[tuple[str,
         while same := [s for s in longer.get(stem, []) if by_stem[s]["toxic"] >= 0.9 * by_stem[stem]["toxic"]]:
             stem = same[0]
         entries.append((stem.rstrip(), stem.endswith(" ")))
+    # Words that no entry covers yet, such as those that also begin an ordinary word.
+    known = set(entries)
+    for word in sorted((s[:-1] for s in by_stem if s.endswith(" ")), key=lambda w: (-by_stem[w + " "]["toxic"], w)):
+        if (word, True) not in known and not any((word[:n], False) in known for n in range(MIN_LETTERS, len(word) + 1)):
+            entries.append((word, True))
     return entries
 
 
