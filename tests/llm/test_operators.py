@@ -170,6 +170,13 @@ def test_warc_records_refer_to_their_response(spark):
     assert text.source_payload_digest == warc_derivatives.digest(body.encode()) and records[None, "conversion"].block == ""
 
 
+@pytest.mark.parametrize("end", ["<body>", "</head>", "</head><body>", ""])
+def test_pages_may_leave_out_the_end_of_their_head(end):
+    """The page is made up for the test."""
+    page = f"<html><head><title>T</title><script>write('<body></head>')</script>{end}<p>All the text<p>of the page"
+    assert warc_derivatives.plain_text(page) == "All the text\nof the page"
+
+
 def test_automaton_accepts_what_is_within_the_edits():
     entries = [("idiot", True), ("worthless", True), ("lostra", False), ("scum", True)]
     automaton = toxicity.build_automaton(entries)

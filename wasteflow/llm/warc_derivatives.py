@@ -29,7 +29,9 @@ RECORDS = (
 )
 ROWS = 200
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# Pages may leave out </head>, <body> or both. Searched once the elements above are gone, as scripts can hold such tags.
+_HEAD = re.compile(r"<head\b.*?(?:</head\s*>|(?=<body\b))", re.S | re.I)
 _BREAK = re.compile(r"<(?:/?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|blockquote|pre|title)\b)[^>]*>", re.I)
 _TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
 _TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
@@ -41,7 +43,8 @@ _LINES = re.compile(r"\s*\n\s*")
 
 def plain_text(body: str) -> str:
     """Visible text of a page, a line for each block element."""
-    text = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub("", body)))
+    shown = _HEAD.sub("", _HIDDEN.sub("", body), count=1)
+    text = _TAG.sub("", _BREAK.sub("\n", shown))
     return _LINES.sub("\n", _BLANKS.sub(" ", html.unescape(text))).strip()
 
 
