@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -146,6 +147,17 @@ def test_licence_notices(spark, docs, rows, empty):
     assert license_scan.find_notices(docs).count() == len(rows) and license_scan.find_notices(empty).count() == 0
 
 
+def test_licence_notices_amid_other_words_and_across_lines(spark):
+    """The texts around the notices are made up for the test."""
+    wrapped = "\n".join(textwrap.wrap(license_scan.NOTICES["MIT"][2], 80))
+    texts = [
+        (1, f"{_text(1, 40)}\n\n{wrapped}\n\n{_text(2, 200)}"), (2, "Copyright 2024 Example Inc. All rights reserved."),
+        (3, f"{_text(3, 9)}\n{_text(4, 9)}. Released under the MIT License. {_text(5, 9)}. All rights reserved."), (4, f"{_text(6, 9)} all rights of way are reserved"),
+    ]
+    found = {r.doc_id: [(n.line, n.license) for n in r.notices] for r in license_scan.find_notices(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert found == {1: [(3, "MIT")], 2: [(0, "LicenseRef-All-Rights-Reserved")], 3: [(2, "LicenseRef-All-Rights-Reserved"), (2, "MIT")], 4: []}
+
+
 def test_source_mix_reaches_its_targets(spark, docs, rows, empty):
     many = [(i, " ".join(["w"] * (1 + i % 9)), None if i % 4 == 3 else "abc"[i % 4]) for i in range(2000)]
     mix = source_mix.mix_sources(spark.createDataFrame(many, "doc_id long, text string, source string"))

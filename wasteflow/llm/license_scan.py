@@ -5,6 +5,10 @@ pairs: twice the shared pairs over the pairs of both. A notice with far more or
 far fewer pairs than the passage can't reach the threshold whatever they share,
 so only notices of a similar size are compared at all. Texts without any of the
 words that the notices can't do without are passed over.
+
+Passages are the whole text, each line, and runs of words as long as a notice,
+placed where a word that it can't do without stands. These runs go across line
+breaks, so wrapped notices and those amid other words are found as well.
 """
 
 from __future__ import annotations
@@ -87,13 +91,42 @@ def _templates(spark: SparkSession, notices: dict[str, list[str]]) -> list[tuple
     return [tuple(r) for r in split.select("name", "words", F.array_compact(word_pairs(F.col("words")))).collect()]
 
 
+def _runs(templates: list[list[str]], min_dice: float) -> Column:
+    """Runs of ``placed``, the words of a text with their lines, that stand around an anchor as a template does."""
+    around: dict[str, set[tuple[int, int]]] = {}
+    for words in templates:
+        for word in anchors([words], min_dice):
+            around.setdefault(word, set()).update((at, len(words)) for at, own in enumerate(words) if own == word)
+    places = F.create_map(*(x for word, own in sorted(around.items()) for x in (F.lit(word), F.array(*(F.struct(F.lit(at).alias("at"), F.lit(n).alias("n")) for at, n in sorted(own))))))
+    numbered = F.transform("placed", lambda x, i: F.struct(x["word"].alias("word"), i.alias("i")))
+    found = F.filter(numbered, lambda x: x["word"].isin(*sorted(around)))
+    starts = F.flatten(F.transform(found, lambda x: F.transform(F.element_at(places, x["word"]), lambda p: F.struct((x["i"] - p["at"]).alias("begin"), p["n"].alias("n")))))
+    whole = F.filter(F.array_distinct(starts), lambda s: (s["begin"] >= 0) & (s["begin"] + s["n"] <= F.size("placed")))
+
+    def run(s: Column) -> Column:
+        own = F.slice("placed", s["begin"] + 1, s["n"])
+        return F.struct(own[0]["line"].alias("line"), F.element_at(own, -1)["line"].alias("last"), s["begin"].alias("begin"), s["n"].alias("n"), own["word"].alias("words"))
+
+    return F.transform(whole, run)
+
+
+def _apart(runs: Column) -> Column:
+    """The runs that resemble a notice most, without those that overlap a better one."""
+    nothing = F.slice(runs, 1, 0)
+    overlaps = lambda x, y: (x["begin"] < y["begin"] + y["n"]) & (y["begin"] < x["begin"] + x["n"])
+    return F.aggregate(F.array_sort(runs), nothing, lambda kept, x: F.when(F.exists(kept, lambda y: overlaps(x, y)), kept).otherwise(F.concat(kept, F.array(x))))
+
+
 def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices: dict[str, list[str]] | None = None, min_dice: float = MIN_DICE) -> DataFrame:
-    """Licence notices in the lines of texts, and texts that are a notice as a whole.
+    """Licence notices in texts, and texts that are a notice as a whole.
 
     One row per row of ``docs``: ``doc_id`` and ``notices``, an array of
     ``line`` (from 1; 0 for the whole text), ``license`` and ``dice``. Each line
     gets the notice that it resembles most, the first by name if several do
-    equally. A text of one line is reported as line 0. NULL texts have none.
+    equally. A text of one line is reported as line 0. A notice that is wrapped
+    or stands amid other words has the line where it begins; it is left out if
+    the whole text or one of its lines is reported for the same licence. NULL
+    texts have none.
     """
     templates = _templates(docs.sparkSession, notices or NOTICES)
     text = F.col("text")
@@ -101,30 +134,42 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     named = named.withColumn("lower", F.lower("text"))
     lines = F.split(text, "\n")
     possible = reduce(Column.__or__, [F.col("lower").contains(word) for word in sorted(anchors([words for _, words, _ in templates], min_dice))])
+    # The words of each line with its number; a text of one line has the number 0.
+    several = F.size(lines) > 1
+    split_line = lambda x: F.split(normalised(x), " ")
+    placed = F.flatten(F.transform(lines, lambda x, i: F.transform(F.array_remove(split_line(x), ""), lambda w: F.struct(w.alias("word"), F.when(several, i + 1).otherwise(0).alias("line")))))
+    passage = lambda x, line: F.struct(line.alias("line"), line.alias("last"), F.lit(-1).alias("begin"), F.lit(0).alias("n"), split_line(x).alias("words"))
+    named = named.withColumn("possible", possible).withColumn("placed", F.when(F.col("possible"), placed))
     # The whole text always comes first, so that every text keeps a row.
-    passages = F.when(~possible, F.array(F.lit(""))).when(F.size(lines) > 1, F.concat(F.array(text), lines)).otherwise(F.array(text))
+    whole = F.array(passage(F.when(F.col("possible"), text).otherwise(""), F.lit(0)))
+    each = F.when(several, F.transform(lines, lambda x, i: passage(x, i + 1))).otherwise(F.slice(whole, 1, 0))
+    passages = F.when(F.col("possible"), F.concat(whole, each, _runs([words for _, words, _ in templates], min_dice))).otherwise(whole)
     smallest = min(len(pairs) for *_, pairs in templates) * min_dice / (2 - min_dice)
     split = (
-        named.select("row", "doc_id", F.posexplode(passages).alias("line", "passage"))
-        .select("row", "doc_id", "line", F.split(normalised(F.col("passage")), " ").alias("words"))
+        named.select("row", "doc_id", F.inline(passages))
         .where((F.size("words") - 1 >= smallest) | (F.col("line") == 0))
-        .select("row", "doc_id", "line", F.array_compact(word_pairs(F.col("words"))).alias("pairs"))
+        .select("row", "doc_id", "line", "last", "begin", "n", F.array_compact(word_pairs(F.col("words"))).alias("pairs"))
     )
     n = F.size("pairs")
 
-    def dice(pairs: list[int]) -> Column:
-        comparable = n.between(len(pairs) * min_dice / (2 - min_dice), len(pairs) * (2 - min_dice) / min_dice)
+    def dice(words: list[str], pairs: list[int]) -> Column:
+        # A run is only compared to notices of its own length: a shorter one would leave out words that differ.
+        comparable = F.col("n").isin(0, len(words)) & n.between(len(pairs) * min_dice / (2 - min_dice), len(pairs) * (2 - min_dice) / min_dice)
         shared = F.size(F.array_intersect("pairs", F.array(*map(F.lit, pairs))))
         return F.when(comparable, 2.0 * shared / (n + len(pairs))).otherwise(0.0)
 
     # The smallest struct has the highest coefficient, then the first name.
-    best = F.least(*(F.struct((-dice(pairs)).alias("rank"), F.lit(name).alias("license")) for name, _, pairs in templates))
-    scored = split.select("row", "doc_id", "line", best.alias("best"))
-    notice = F.when(
-        F.col("best.rank") <= -min_dice, F.struct("line", F.col("best.license").alias("license"), (-F.col("best.rank")).alias("dice"))
-    )
-    found = scored.select("row", "doc_id", "line", notice.alias("notice")).where((F.col("line") == 0) | F.col("notice").isNotNull())
-    return found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list("notice")).alias("notices")).drop("row")
+    best = F.least(*(F.struct((-dice(words, pairs)).alias("rank"), F.lit(name).alias("license")) for name, words, pairs in templates))
+    scored = split.select("row", "doc_id", "line", "last", "begin", "n", best.alias("best"))
+    alike, is_run = F.col("best.rank") <= -min_dice, F.col("n") > 0
+    notice = F.when(alike & ~is_run, F.struct("line", F.col("best.license").alias("license"), (-F.col("best.rank")).alias("dice")))
+    run = F.when(alike & is_run, F.struct("best.rank", "best.license", "begin", "n", "line", "last"))
+    found = scored.select("row", "doc_id", notice.alias("notice"), run.alias("run"), (~is_run & (F.col("line") == 0)).alias("whole"))
+    found = found.where(F.col("whole") | F.col("notice").isNotNull() | F.col("run").isNotNull())
+    grouped = found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.collect_list("notice").alias("notices"), _apart(F.collect_list("run")).alias("runs"))
+    reported = lambda x: F.exists("notices", lambda y: (y["license"] == x["license"]) & ((y["line"] == 0) | y["line"].between(x["line"], x["last"])))
+    others = F.transform(F.filter("runs", lambda x: ~reported(x)), lambda x: F.struct(x["line"].alias("line"), x["license"].alias("license"), (-x["rank"]).alias("dice")))
+    return grouped.select("doc_id", F.array_sort(F.concat("notices", others)).alias("notices"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
