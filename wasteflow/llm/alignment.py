@@ -12,6 +12,7 @@ copy, and the results go back to all copies.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -25,46 +26,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wasteflow.llm.token_counts import PRE_TOKENS, is_byte_level
 from wasteflow.llm.wordarrays import lists
 from wasteflow.session import new_output_dir
 
 # Words that a Python worker remembers from one task to the next, and texts handled at once.
-REMEMBERED, ROWS = 200_000, 256
+REMEMBERED, ROWS = 400_000, 256
 # The most pairs of ids whose counts every task gets; rarer ones are joined by a shuffle.
 COMMON_PAIRS = 1 << 20
 
-_SPACE = "▁"
-# No token of either vocabulary goes on from a word into the white space behind it.
+_SPACE = "\u2581"
+# A word with the white space before it: tokens don't go on from one word to the next.
 _WORDS = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
-_OTHER_SPACE = re.compile(r"[\x85\xa0  -     　]")    　]")
-
-
-class Aligned(NamedTuple):
-    """Tokens of a piece of text: their numbers, ``groups`` as text, and a linked id pair for each group."""
-
-    n_a: int
-    n_b: int
-    groups: str
-    links: list[int]
-
-
-def align(a: list[int], b: list[int], bytes_a: list[bytes], bytes_b: list[bytes], text: bytes) -> Aligned | None:
-    """Groups and links of two tokenisations of ``text``; None if either one's bytes aren't those of ``text``."""
-    if b"".join(map(bytes_a.__getitem__, a)) != text or b"".join(map(bytes_b.__getitem__, b)) != text:
-        return None
-    groups, links = [], []
-    i = j = end_a = end_b = 0
-    while i < len(a):
-        first_a, first_b = i, j
-        end_a, end_b, i, j = end_a + len(bytes_a[a[i]]), end_b + len(bytes_b[b[j]]), i + 1, j + 1
-        while end_a != end_b:
-            if end_a < end_b:
-                end_a, i = end_a + len(bytes_a[a[i]]), i + 1
-            else:
-                end_b, j = end_b + len(bytes_b[b[j]]), j + 1
-        groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-        links.append(a[i - 1] << 32 | b[j - 1])
-    return Aligned(len(a), len(b), ";".join(groups), links)
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -74,64 +47,147 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(0x100 + k): byte for k, byte in enumerate(others)}
 
 
-@lru_cache(maxsize=1)
-def aligner(spec: str, model: bytes) -> Callable[[list[str]], list[list[Aligned] | None]]:
-    """A function that aligns texts, for a byte-level tokenizer's JSON and a SentencePiece model.
+def _byte_level(spec: dict) -> tuple[Callable, list[bytes]]:
+    """The encoder of a byte-level tokenizer, whose special tokens are plain text, and the bytes of its tokens."""
+    from tiktoken import Encoding
 
-    A text's result is that of its words in order, or None if the tokens don't
-    give back its bytes. Words repeat, so each distinct one is aligned once.
-    """
+    vocabulary = spec["model"]["vocab"]
+    merges = (x.split(" ") if isinstance(x, str) else x for x in spec["model"]["merges"])
+    merged = [vocabulary[one + other] for one, other in merges]
+    if not is_byte_level(spec) or merged != sorted(merged):
+        raise ValueError("the first tokenizer must be a byte-level one whose ids are in the order of its merges")
+    alphabet, special = byte_level_alphabet(), {x["content"] for x in spec.get("added_tokens") or []}
+    ranks = {bytes(map(alphabet.__getitem__, token)): i for token, i in vocabulary.items() if token not in special}
+    spelled = [b""] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        spelled[i] = token
+    encode = Encoding("own", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return lambda words: list(map(encode, words)), spelled
+
+
+def _pieces(model: bytes) -> tuple[Callable, list[bytes]]:
+    """The encoder of a SentencePiece model and the bytes of its pieces."""
     from sentencepiece import SentencePieceProcessor
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for every core already
-    one, other = Tokenizer.from_str(spec), SentencePieceProcessor(model_proto=model)
-    one.encode_special_tokens = True
-    one.no_truncation()
-    one.no_padding()
-    alphabet = byte_level_alphabet()
-    spelled = {i: token for token, i in one.get_vocab(with_added_tokens=True).items()}
-    bytes_a = [bytes(alphabet.get(c, 0) for c in spelled.get(i, "")) for i in range(max(spelled) + 1)]
-    pieces = [other.id_to_piece(i).replace(_SPACE, " ") for i in range(other.get_piece_size())]
-    bytes_b = [bytes([int(p[1:-1], 16)]) if other.is_byte(i) else p.encode() for i, p in enumerate(pieces)]
-    by_word = not any(re.search(r"\S\s", piece) for piece in pieces)
+
+    processor = SentencePieceProcessor(model_proto=model)
+    pieces = [processor.id_to_piece(i).replace(_SPACE, " ") for i in range(processor.get_piece_size())]
+    spelled = [bytes([int(p[1:-1], 16)]) if processor.is_byte(i) else p.encode() for i, p in enumerate(pieces)]
     # A letter in front keeps the model from adding a space of its own to a word.
-    letter = len(other.encode("x"))
-    known: dict[str, Aligned | None] = {}
+    letter = len(processor.encode("x"))
+    return lambda words: [ids[letter:] for ids in processor.encode([f"x{word}" for word in words], num_threads=1)], spelled
+
+
+class Vocabulary:
+    """A vocabulary and the words that it has cut so far, their ids one behind the other."""
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], spelled: list[bytes]):
+        self.encode, self.spelled = encode, spelled
+        self.token_bytes = np.array(list(map(len, spelled)))
+        self.forget()
+
+    def forget(self) -> None:
+        self.ids, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def learn(self, words: list[str]) -> np.ndarray:
+        """Cut new words; returns for each whether its tokens give it back."""
+        found = self.encode(words)
+        self.sizes = np.r_[self.sizes, np.array(list(map(len, found)), dtype=np.int64)]
+        self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(found), np.int64)]
+        return np.array([b"".join(map(self.spelled.__getitem__, ids)) == word.encode() for word, ids in zip(words, found, strict=True)], dtype=bool)
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        """The ids of words, given by their numbers."""
+        own, begins = self.sizes[words], np.cumsum(self.sizes) - self.sizes
+        return self.ids[np.arange(own.sum()) + np.repeat(begins[words] - (np.cumsum(own) - own), own)]
+
+
+class Vocabularies:
+    """Two vocabularies that cut the same texts; words repeat, so each distinct one is cut once."""
+
+    def __init__(self, a: Vocabulary, b: Vocabulary):
+        self.a, self.b = a, b
+        # White space that a token may hold behind a letter or sign, or join to the white space behind it.
+        inside = {c for spelled in b.spelled for c in re.findall(r"(?<=\S)\s", spelled.decode(errors="ignore"))}
+        others = (c for c in map(chr, range(0x80, 0x3001)) if c.isspace())
+        self.as_whole = re.compile(f"[{re.escape(''.join(sorted(inside | set(others))))}]").search
+        # An id as text with the sign that follows it: "," or, at the end of its part of a group, "|" for the first and ";" for the second.
+        self.written = np.array([f"{i}{sign}" for v, end in ((a, "|"), (b, ";")) for sign in (",", end) for i in range(len(v.spelled))], dtype="S")
+        self.forget()
+
+    def forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.good = np.zeros(0, dtype=bool)
+        self.a.forget()
+        self.b.forget()
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of both for all texts, and their numbers per text; texts that either one doesn't give back have none."""
+        if len(self.number) > REMEMBERED:
+            self.forget()
+        split = [[text] if self.as_whole(text) else _WORDS.findall(text) for text in texts]
+        new = list(set(chain.from_iterable(split)).difference(self.number))
+        self.number.update(zip(new, range(len(self.good), len(self.good) + len(new)), strict=True))
+        self.good = np.r_[self.good, self.a.learn(new) & self.b.learn(new)]
+        n_words = np.array(list(map(len, split)))
+        words = np.fromiter(map(self.number.__getitem__, chain.from_iterable(split)), np.int64, n_words.sum())
+        text = np.repeat(np.arange(len(texts)), n_words)
+        kept = np.bincount(text, ~self.good[words], len(texts))[text] == 0
+        words, text = words[kept], text[kept]
+        n_a, n_b = (np.bincount(text, v.sizes[words], len(texts)).astype(np.int64) for v in (self.a, self.b))
+        return self.a.of(words), n_a, self.b.of(words), n_b
 
-    def words(text: str) -> list[str]:
-        return _WORDS.findall(text) if by_word and not _OTHER_SPACE.search(text) else [text]
 
-    def aligned(texts: list[str]) -> list[list[Aligned] | None]:
-        split = [words(f" {text}") for text in texts]
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = list(set(chain.from_iterable(split)).difference(known))
-        a = [x.ids for x in one.encode_batch_fast(new, add_special_tokens=False)]
-        b = other.encode([f"x{word}" for word in new], num_threads=1)
-        known.update((word, align(x, y[letter:], bytes_a, bytes_b, word.encode())) for word, x, y in zip(new, a, b, strict=True))
-        found = [list(map(known.__getitem__, own)) for own in split]
-        for text in (own[0] for own in split if len(own) == 1 and len(own[0]) > 100):
-            known.pop(text, None)  # a whole text is no word to remember
-        return [None if None in own else own for own in found]
+@lru_cache(maxsize=1)
+def vocabularies(spec: str, model: bytes) -> Vocabularies:
+    """Both vocabularies, for a byte-level tokenizer's JSON and a SentencePiece model."""
+    return Vocabularies(Vocabulary(*_byte_level(json.loads(spec))), Vocabulary(*_pieces(model)))
 
-    return aligned
+
+class Aligned(NamedTuple):
+    """For a block of texts: tokens and groups of each, the digests of their groups, and a linked id pair for each group."""
+
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    digests: list[str]
+    links: np.ndarray
+
+
+def align(texts: list[str], known: Vocabularies) -> Aligned:
+    """Cut texts by both vocabularies, and into groups where tokens of both end at the same byte."""
+    a, n_a, b, n_b = known.encode([f" {text}" for text in texts])
+    bytes_a, bytes_b = known.a.token_bytes, known.b.token_bytes
+    # Texts stand one behind the other, so each text's end is the end of a group too.
+    ends_a, ends_b = np.cumsum(bytes_a[a]), np.cumsum(bytes_b[b])
+    last_a = np.flatnonzero(np.isin(ends_a, ends_b, assume_unique=True))
+    last_b = np.searchsorted(ends_b, ends_a[last_a])
+    # A group is written with its tokens of the first vocabulary before those of the second.
+    closes_a, closes_b = np.zeros(len(a), dtype=np.int64), np.zeros(len(b), dtype=np.int64)
+    closes_a[last_a], closes_b[last_b] = 1, 1
+    group_a, group_b = np.cumsum(closes_a) - closes_a, np.cumsum(closes_b) - closes_b
+    codes = np.zeros(len(a) + len(b), dtype=np.int64)
+    codes[np.arange(len(a)) + np.r_[0, last_b + 1][group_a]] = a + closes_a * len(bytes_a)
+    codes[np.arange(len(b)) + (last_a + 1)[group_b]] = b + closes_b * len(bytes_b) + 2 * len(bytes_a)
+    ends = np.cumsum(n_a + n_b).tolist()
+    # Shorter ids are filled up with zero bytes, which are taken out again.
+    written = [known.written[codes[begin:end]].tobytes().replace(b"\0", b"") for begin, end in zip([0, *ends], ends, strict=False)]
+    digests = [sha256(groups[:-1]).hexdigest() if groups else "" for groups in written]
+    n_groups = np.diff(np.searchsorted(last_a, np.r_[0, np.cumsum(n_a)]))
+    return Aligned(n_a, n_b, n_groups, digests, a[last_a] << 32 | b[last_b])
 
 
 def _align_texts(spec: str, model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligned = aligner(spec, model)
+        known = vocabularies(spec, model)
         for batch in batches:
             for row in range(0, len(batch), ROWS):
                 part = batch.slice(row, ROWS)
-                found = [own or [] for own in aligned(part["text"].to_pylist())]
-                links = [np.unique(np.fromiter(chain.from_iterable(x.links for x in own), np.int64), return_counts=True) for own in found]
+                found = align(part["text"].to_pylist(), known)
+                links = [np.unique(own, return_counts=True) for own in np.split(found.links, np.cumsum(found.n_groups)[:-1])]
                 sizes = np.array([len(pairs) for pairs, _ in links])
-                digests = [sha256(";".join(x.groups for x in own).encode()).hexdigest() if own else "" for own in found]
-                counts = ([sum(x.n_a for x in own) for own in found], [sum(x.n_b for x in own) for own in found], [int(n.sum()) for _, n in links])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part["text_key"], part["copies"], *(pa.array(c, pa.int64()) for c in counts), pa.array(digests),
+                        part["text_key"], part["copies"], *(pa.array(n, pa.int64()) for n in (found.n_a, found.n_b, found.n_groups)), pa.array(found.digests),
                         lists(np.concatenate([pairs for pairs, _ in links]), sizes), lists(np.concatenate([n for _, n in links]), sizes),
                     ],
                     names=["text_key", "copies", "n_a", "n_b", "n_groups", "groups_sha256", "pairs", "times"],

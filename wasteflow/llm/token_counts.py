@@ -30,7 +30,7 @@ PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 ASCII_PRE_TOKENS = r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
 
 
-def _byte_level(spec: dict) -> bool:
+def is_byte_level(spec: dict) -> bool:
     """Whether the tokenizer cuts texts by PRE_TOKENS and changes nothing else."""
     pre = spec.get("pre_tokenizer") or {}
     plain = pre.get("type") == "ByteLevel" and pre.get("use_regex", True) and not pre.get("add_prefix_space")
@@ -51,7 +51,7 @@ def token_counter(spec: str) -> Callable[[list[str]], list[int]]:
     def whole(texts: list[str]) -> list[int]:
         return [len(x) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    if not _byte_level(parsed):
+    if not is_byte_level(parsed):
         return whole
     added = [x["content"] for x in parsed.get("added_tokens") or []]
     cut, cut_ascii = regex.compile(PRE_TOKENS).findall, re.compile(ASCII_PRE_TOKENS).findall
