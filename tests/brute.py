@@ -158,9 +158,8 @@ def capacity_ledger(d: str) -> dict[int, tuple[bool, decimal.Decimal]]:
     return out
 
 
-def audit_totals(d: str, inactive: set[int] | None = None) -> dict[int, tuple]:
-    """Audit per statement; rows whose seq is in ``inactive`` are logged but change nothing."""
-    inactive = inactive or set()
+def audit_totals(d: str) -> dict[int, tuple]:
+    """Audit per statement."""
     coll, ch = read(d, "collection"), read(d, "collection_change")
     present = {int(k) for k in coll["collection_id"].dropna()}
     rows = feed(ch)
@@ -174,7 +173,7 @@ def audit_totals(d: str, inactive: set[int] | None = None) -> dict[int, tuple]:
         srows = sorted(stmts[s], key=lambda x: int(x["seq"]))
         for r in srows:
             key = _none(r["collection_id"])
-            if key is None or int(r["seq"]) in inactive:
+            if key is None:
                 continue
             key = int(key)
             if r["op"] == "INSERT" and key not in present:
@@ -200,7 +199,7 @@ def guarded_collection_ingest(d: str) -> dict[int, str]:
     def arrival(r):
         ts = _none(r["recorded_at"])
         tail = []
-        for c in ORDER_TAIL:
+        for c in ["collector_id", "client_id", "type_id", "date_collected", "weight", "status"]:
             v = _none(r[c])
             tail.append((v is not None, v if v is not None else 0))
         return (ts is None, pd.Timestamp(ts) if ts is not None else pd.Timestamp.min, int(r["collection_id"]),
@@ -224,3 +223,79 @@ def guarded_collection_ingest(d: str) -> dict[int, str]:
         else:
             out[k] = "rejected"
     return out
+
+
+def limit_audit(d: str) -> dict[int, tuple]:
+    """Per statement of the daily-limit replay: operation, rows affected and rejected, loads before and after."""
+    decisions, _ = enforce_daily_limit(d)
+    present = set(current_rows(read(d, "collection")))
+    found: dict[int, list] = {}
+    last = None
+    for r in feed(read(d, "collection_change")):
+        key, ok = _none(r["collection_id"]), decisions[int(r["seq"])][0]
+        row = found.setdefault(int(r["statement_id"]), [r["op"], 0, 0, last, None])
+        row[1] += ok and (r["op"] != "DELETE" or key in present)
+        row[2] += not ok
+        if ok and r["op"] == "DELETE":
+            present.discard(key)
+        elif ok:
+            present.add(key)
+        last = row[4] = len(present)
+    return {k: tuple(v) for k, v in found.items()}
+
+
+def strict_replay(d: str) -> tuple[dict[int, tuple], set[int]]:
+    """Per statement: applied, failing seq, rows affected and loads after; and the ids that are left."""
+    known = {c: set(read(d, t)[c]) for c, t in (("collector_id", "collector"), ("client_id", "client"), ("type_id", "waste_type"))}
+    present = set(current_rows(read(d, "collection")))
+    statements = defaultdict(list)
+    for r in feed(read(d, "collection_change")):
+        statements[int(r["statement_id"])].append({k: _none(v) for k, v in r.items()})
+    out = {}
+    for statement, rows in sorted(statements.items(), key=lambda x: x[1][0]["seq"]):
+        after, affected, failed = set(present), 0, None
+        for r in rows:
+            key, op = r["collection_id"], r["op"]
+            if op in ("UPDATE", "DELETE") and key not in after:
+                continue
+            stored = all(r[c] is not None for c in ("collection_id", "date_collected", "weight")) and all(r[c] in ids for c, ids in known.items())
+            good = stored and r["weight"] > 0 and r["status"] in (None, "SCHEDULED", "PENDING", "COMPLETED", "CANCELLED")
+            if op != "DELETE" and (op not in ("INSERT", "UPDATE") or not good or (op == "INSERT" and key in after)):
+                failed = int(r["seq"])
+                break
+            affected += 1
+            (after.discard if op == "DELETE" else after.add)(key)
+        if failed is None:
+            present = after
+        out[statement] = (failed is None, failed, affected if failed is None else 0, len(present))
+    return out, present
+
+
+def capacity_refunds(d: str) -> dict[int, tuple]:
+    """Per judged disposal: accepted, capacity left just after it, and when its weight came back."""
+    deletes = defaultdict(list)
+    for r in feed(read(d, "collection_change")):
+        if r["op"] == "DELETE" and _none(r["collection_id"]) is not None:
+            deletes[int(r["collection_id"])].append(pd.Timestamp(r["changed_at"]))
+    disposals = read(d, "disposal").set_index("disposal_id")
+    weights = defaultdict(set)
+    for r in read(d, "collection").itertuples():
+        if _none(r.weight) is not None:
+            weights[int(r.collection_id)].add(r.weight)
+    left = {int(r.plant_id): r.capacity for r in read(d, "processing_plant").itertuples()}
+    events, out = [], {}
+    for i in capacity_ledger(d):
+        r = disposals.loc[i]
+        at, weight = pd.Timestamp(r.recorded_at), next(iter(weights[int(r.collection_id)]))
+        back = min((x for x in deletes[int(r.collection_id)] if x >= at), default=None)
+        events.append((at, 0, int(i), int(r.plant_id), weight, back))
+        if back is not None:
+            events.append((back, 1, int(i), int(r.plant_id), weight, back))
+    for _, kind, i, plant, weight, back in sorted(events, key=lambda e: e[:3]):
+        if kind:
+            left[plant] += weight if out[i][0] else 0
+        else:
+            fits = left[plant] - weight > 0
+            left[plant] -= weight if fits else 0
+            out[i] = (fits, left[plant], back if fits else None)
+    return out

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tests import brute
 from wasteflow.operators import rules as RU
+from wasteflow.operators.capacity import greedy_admit
+from wasteflow.operators.statements import StatementError, statement_results, strict_replay
 from wasteflow.plans import rules as P
 
 
@@ -78,22 +80,22 @@ def test_greedy_accepts_after_reject(spark):
                         ("x", 2, decimal.Decimal("30"), decimal.Decimal("100")),
                         ("x", 3, decimal.Decimal("15"), decimal.Decimal("100")),
                         ("x", 4, decimal.Decimal("5"), decimal.Decimal("100"))])
-    out = RU.greedy_admit(df, ["g"], [F.col("seq")], F.col("w"), F.col("cap"))
+    out = greedy_admit(df, ["g"], [F.col("seq")], F.col("w"), F.col("cap"))
     assert [r.accepted for r in out.orderBy("seq").collect()] == [True, False, True, True]
 
 
 def test_greedy_total_at_cap_is_accepted_and_strict_mode_rejects(spark):
     df = _loads(spark, [("x", 1, decimal.Decimal("60"), decimal.Decimal("100")),
                         ("x", 2, decimal.Decimal("40"), decimal.Decimal("100"))])
-    inclusive = RU.greedy_admit(df, ["g"], [F.col("seq")], F.col("w"), F.col("cap"))
-    strict = RU.greedy_admit(df, ["g"], [F.col("seq")], F.col("w"), F.col("cap"), inclusive=False)
+    inclusive = greedy_admit(df, ["g"], [F.col("seq")], F.col("w"), F.col("cap"))
+    strict = greedy_admit(df, ["g"], [F.col("seq")], F.col("w"), F.col("cap"), inclusive=False)
     assert [r.accepted for r in inclusive.orderBy("seq").collect()] == [True, True]
     assert [r.accepted for r in strict.orderBy("seq").collect()] == [True, False]
 
 
 def test_greedy_null_cap_accepts_everything(spark):
     df = _loads(spark, [("x", 1, decimal.Decimal("600"), None), ("x", 2, decimal.Decimal("900"), None)])
-    out = RU.greedy_admit(df, ["g"], [F.col("seq")], F.col("w"), F.col("cap"))
+    out = greedy_admit(df, ["g"], [F.col("seq")], F.col("w"), F.col("cap"))
     assert all(r.accepted for r in out.collect())
 
 
@@ -102,7 +104,7 @@ def test_greedy_admission_equals_a_walk_over_each_group(spark):
 
     rnd = random.Random(7)
     rows = [(f"g{g}", s, decimal.Decimal(rnd.randint(1, 4000)) / 100, decimal.Decimal("300.00")) for g in range(6) for s in range(200)]
-    out = RU.greedy_admit(_loads(spark, rows), ["g"], [F.col("seq")], F.col("w"), F.col("cap")).collect()
+    out = greedy_admit(_loads(spark, rows), ["g"], [F.col("seq")], F.col("w"), F.col("cap")).collect()
     want, used = {}, {}
     for g, s, w, cap in rows:
         ok = used.get(g, 0) + w <= cap
@@ -132,8 +134,62 @@ def test_daily_limit_run_writes_rejections_and_audit(spark, data_dir):
     decisions, _ = brute.enforce_daily_limit(data_dir)
     rejected = {r.seq: r.reason for r in spark.read.parquet(paths["rejected_changes"]).collect()}
     assert rejected == {seq: reason for seq, (ok, reason) in decisions.items() if not ok}
-    got = {
-        r.statement_id: (r.operation, r.rows_affected, r.count_before, r.count_after)
-        for r in spark.read.parquet(paths["audit"]).collect()
-    }
-    assert got == brute.audit_totals(data_dir, inactive=set(rejected))
+    audit = spark.read.parquet(paths["audit"]).collect()
+    assert {r.statement_id: tuple(r)[1:] for r in audit} == brute.limit_audit(data_dir)
+    assert max(audit, key=lambda r: r.statement_id).count_after == spark.read.parquet(paths["collection"]).count()
+
+
+def test_strict_replay(spark, data_dir):
+    paths = P.replay_statements(spark, data_dir)
+    results, present = brute.strict_replay(data_dir)
+    assert {r.statement_id: tuple(r)[1:] for r in spark.read.parquet(paths["statements"]).collect()} == results
+    assert {r.collection_id for r in spark.read.parquet(paths["collection"]).collect()} == present
+    aborted = spark.read.parquet(paths["aborted_changes"]).collect()
+    assert {r.statement_id for r in aborted} == {k for k, v in results.items() if not v[0]}
+    first = {s: min(r.seq for r in aborted if r.statement_id == s and r.rule) for s in {r.statement_id for r in aborted}}
+    assert first == {k: v[1] for k, v in results.items() if not v[0]}
+
+
+def test_strict_mode_stops_at_the_first_violation(spark, data_dir):
+    results, _ = brute.strict_replay(data_dir)
+    first = min(v[1] for v in results.values() if not v[0])
+    with pytest.raises(StatementError, match=f"at seq {first}$"):
+        P.replay_statements(spark, data_dir, strict=True)
+
+
+def test_an_aborted_statement_frees_its_keys(spark):
+    """The second statement can insert 7 only because the first one is undone; the third then can't."""
+    rows = [(1, 1, "INSERT", 7, 1), (2, 1, "INSERT", 8, None), (3, 2, "INSERT", 7, 1), (4, 3, "INSERT", 7, 1), (5, 4, "DELETE", 7, None), (6, 4, "INSERT", 7, 1), (7, 5, "MERGE", 1, 1)]
+    changes = spark.createDataFrame(rows, "seq long, statement_id long, op string, collection_id long, weight int")
+    start = spark.createDataFrame([(1,)], "collection_id long")
+    found = strict_replay(start, changes, {"weight": F.col("weight").isNotNull()})
+    got = {tuple(r) for r in statement_results(start, found).collect()}
+    assert got == {(1, False, 2, 0, 1), (2, True, None, 1, 2), (3, False, 4, 0, 2), (4, True, None, 2, 2), (5, False, 7, 0, 2)}
+
+
+def test_plant_capacity_refunds(spark, data_dir):
+    found = P.plant_capacity_refunds(spark, data_dir).collect()
+    assert {r.disposal_id: (r.accepted, r.remaining, r.refunded_at) for r in found} == brute.capacity_refunds(data_dir)
+
+
+@pytest.mark.parametrize("step_rows", [7, 1000])
+def test_capacity_that_comes_back(spark, step_rows):
+    """Groups cut into steps are decided like whole ones, also if a row is undone in a later step."""
+    import random
+
+    rnd = random.Random(3)
+    rows = [(g, s, D(rnd.randint(1, 5000)) / 100, D("120"), s + rnd.randint(0, 25) if rnd.random() < 0.6 else None) for g in range(3) for s in range(60)]
+    df = spark.createDataFrame(rows, "g int, seq long, w decimal(10,2), cap decimal(10,2), undone long")
+    found = greedy_admit(df, ["g"], [F.col("seq")], F.col("w"), F.col("cap"), undone_at=F.col("undone"), step_rows=step_rows)
+    want = {}
+    for g in range(3):
+        used, accepted = D(0), set()
+        own = {s: (w, back) for h, s, w, _, back in rows if h == g}
+        for s in range(90):
+            if s in own:
+                fits = used + own[s][0] <= 120
+                used += own[s][0] if fits else 0
+                accepted |= {s} if fits else set()
+                want[g, s] = (fits, used)
+            used -= sum(w for x, (w, back) in own.items() if back == s and x in accepted)
+    assert {(r.g, r.seq): (r.accepted, r._used) for r in found.collect()} == want

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wasteflow.functions.columns import checked_broadcast
 from wasteflow.operators import changes as C
 from wasteflow.operators import rules as RU
-from wasteflow.operators.reports import CURRENT_ROW_ORDER, current_loads
+from wasteflow.operators import statements as ST
+from wasteflow.operators.capacity import greedy_admit
+from wasteflow.operators.reports import current_loads
 from wasteflow.plans.changes import FEED_SQL
 from wasteflow.plans.reports import CURRENT_LOADS_SQL
 from wasteflow.session import new_output_dir
@@ -35,7 +37,7 @@ def admit_by_vehicle_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     cands = incoming.join(stored, ["collector_id", "date_collected"], "left").join(
         t.collector.select("collector_id", "vehicle_capacity"), "collector_id", "left"
     )
-    judged = RU.greedy_admit(
+    judged = greedy_admit(
         cands,
         ["collector_id", "date_collected"],
         [F.col("seq")],
@@ -87,7 +89,7 @@ def replay_daily_limit(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
     Returns the paths of: decisions (one per change), rejected_changes (with
     their reason), collection (the resulting loads) and audit (one row per
-    statement; rejected rows are logged but change nothing).
+    statement, see ``limit_audit``).
     """
     t = Tables(spark, data_dir)
     base = new_output_dir(spark, "daily_limit_run")
@@ -99,9 +101,7 @@ def replay_daily_limit(spark: SparkSession, data_dir: str) -> dict[str, str]:
     current = current_loads(t.collection)
     accepted = judged.where("accepted").drop("accepted")
     paths["collection"] = write_snapshot(C.apply_changes(current, accepted), f"{base}/collection")
-    paths["audit"] = write_snapshot(
-        RU.audit_totals(current.select("collection_id"), judged, takes_effect="accepted"), f"{base}/audit"
-    )
+    paths["audit"] = write_snapshot(ST.limit_audit(current.select("collection_id"), judged), f"{base}/audit")
     return paths
 
 
@@ -114,6 +114,11 @@ def daily_limit_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(replay_daily_limit(spark, data_dir)["collection"])
 
 
+def daily_limit_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load counts before and after each statement of the daily-limit replay, with its rejected rows."""
+    return spark.read.parquet(replay_daily_limit(spark, data_dir)["audit"])
+
+
 def capacity_inputs(t: Tables) -> DataFrame:
     """Disposals with a usable weight and a known plant, with the plant's opening capacity.
 
@@ -130,7 +135,7 @@ def capacity_inputs(t: Tables) -> DataFrame:
 
 
 def _ledger(t: Tables) -> DataFrame:
-    judged = RU.greedy_admit(
+    judged = greedy_admit(
         capacity_inputs(t),
         ["plant_id"],
         [F.col("recorded_at"), F.col("disposal_id")],
@@ -175,6 +180,80 @@ def plant_capacity_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(r_path).select("plant_id", "opening_capacity", "final_capacity", "accepted", "rejected")
 
 
+def refunded_disposals(disposals: DataFrame, changes: DataFrame) -> DataFrame:
+    """``disposals`` with ``deleted_at``: the first time, from ``recorded_at`` on, that the feed deletes their load."""
+    deletes = changes.where((F.upper("op") == "DELETE") & F.col("collection_id").isNotNull()).select("collection_id", F.col("changed_at").alias("_at")).distinct()
+    times = disposals.withColumn("_at", F.col("recorded_at")).unionByName(deletes.withColumn("_deleted", F.col("_at")), allowMissingColumns=True)
+    # Backwards in time, the last deletion met is the first one after the row.
+    backwards = Window.partitionBy("collection_id").orderBy(F.desc("_at"), F.desc_nulls_last("_deleted")).rowsBetween(Window.unboundedPreceding, 0)
+    met = times.withColumn("deleted_at", F.last("_deleted", ignorenulls=True).over(backwards))
+    return met.where("_deleted is null").drop("_at", "_deleted")
+
+
+def plant_capacity_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge disposals against plant capacities, giving capacity back when a disposal's load is deleted.
+
+    An accepted disposal returns its weight when the feed deletes its load, after
+    the disposals recorded at that instant. Also writes the plants with the
+    capacity that is left at the end.
+    """
+    t = Tables(spark, data_dir)
+    base = new_output_dir(spark, "plant_capacity_refunds")
+    judged = greedy_admit(
+        refunded_disposals(capacity_inputs(t), t.collection_change), ["plant_id"], [F.col("recorded_at"), F.col("disposal_id")],
+        F.col("weight"), F.col("capacity"), inclusive=False, undone_at=F.col("deleted_at"),
+    )
+    ledger = judged.select(
+        "disposal_id", "plant_id", "weight", "accepted", (F.col("capacity") - F.col("_used")).cast("decimal(14,2)").alias("remaining"),
+        F.when(F.col("accepted"), F.col("deleted_at")).alias("refunded_at"),
+    )
+    ledger = spark.read.parquet(write_snapshot(ledger, f"{base}/ledger"))
+    used = ledger.where("accepted and refunded_at is null").groupBy("plant_id").agg(F.sum("weight").alias("_used"))
+    left = (F.col("capacity") - F.coalesce("_used", F.lit(0))).cast("decimal(14,2)")
+    write_snapshot(t.processing_plant.join(used, "plant_id", "left").withColumn("capacity", left).drop("_used"), f"{base}/processing_plant")
+    return ledger
+
+
+def load_rules() -> dict[str, Column]:
+    """What a change must meet to be stored as a load, by constraint name."""
+    filled = ("collection_id", "collector_id", "client_id", "type_id", "date_collected", "weight")
+    return {
+        **{f"nn_{c}": F.col(c).isNotNull() for c in filled},
+        "weight_positive": F.col("weight") > 0,
+        "status_allowed": F.col("status").isNull() | F.col("status").isin("SCHEDULED", "PENDING", "COMPLETED", "CANCELLED"),
+        **{f"fk_{c}": F.col(f"{c}_known") for c in ("collector_id", "client_id", "type_id")},
+    }
+
+
+def replay_statements(spark: SparkSession, data_dir: str, strict: bool = False) -> dict[str, str]:
+    """Replay the feed so that a change that breaks a constraint undoes its whole statement, and write every result.
+
+    Returns the paths of: statements (one row each), collection (the resulting
+    loads) and aborted_changes (all rows of aborted statements, with the ``rule``
+    that a row breaks). With ``strict`` the first violation raises
+    ``StatementError`` instead, and nothing is written.
+    """
+    t = Tables(spark, data_dir)
+    current = current_loads(t.collection)
+    start = current.select("collection_id")
+    feed = ST.known_in(C.feed(t.collection_change), collector_id=t.collector, client_id=t.client, type_id=t.waste_type)
+    replayed = ST.strict_replay(start, feed, load_rules())
+    if strict:
+        ST.raise_first(replayed)
+    base = new_output_dir(spark, "strict_statement_replay")
+    changes = replayed.select(*t.collection_change.columns, "rule", "applied", "effective")
+    return {
+        "statements": write_snapshot(ST.statement_results(start, replayed), f"{base}/statements"),
+        "collection": write_snapshot(C.apply_changes(current, changes.where("effective")), f"{base}/collection"),
+        "aborted_changes": write_snapshot(changes.where("not applied").drop("applied", "effective"), f"{base}/aborted_changes"),
+    }
+
+
+def strict_statement_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which statements of the feed apply when each is undone as a whole by a row that breaks a constraint."""
+    return spark.read.parquet(replay_statements(spark, data_dir)["statements"])
+
+
 def audit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit row per statement of the change feed with load counts before and after."""
     t = Tables(spark, data_dir)
@@ -192,10 +271,8 @@ def guarded_collection_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = [c for c in t.collection.columns if c != "collection_id"]
     # Arrival order: recorded_at (NULL last), then site; the other columns only
     # break ties between rows that share both.
-    arrival = F.struct(
-        F.col("recorded_at").isNull(), F.col("recorded_at"), F.col("site"),
-        *[F.col(c) for c in CURRENT_ROW_ORDER[2:]],
-    )
+    ties = ["collector_id", "client_id", "type_id", "date_collected", "weight", "status"]
+    arrival = F.struct(F.col("recorded_at").isNull(), "recorded_at", "site", *ties)
     first = (
         t.collection.groupBy("collection_id")
         .agg(F.min_by(F.struct(*cols), arrival).alias("r"))
@@ -213,7 +290,7 @@ def guarded_collection_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     tagged = known.withColumn("_valid", valid)
     invalid = tagged.where(~F.col("_valid")).withColumn("decision", F.lit("invalid"))
-    judged = RU.greedy_admit(
+    judged = greedy_admit(
         tagged.where(F.col("_valid")),
         ["collector_id", "date_collected"],
         [F.col("recorded_at").isNull(), F.col("recorded_at"), F.col("collection_id")],
@@ -308,7 +385,8 @@ _TAIL_SQL = ", ".join(
 
 _INGEST_FIRST_SQL = f"""
 SELECT * EXCLUDE (k) FROM (
-  SELECT *, ROW_NUMBER() OVER (PARTITION BY collection_id ORDER BY recorded_at NULLS LAST, site, {_TAIL_SQL}) AS k
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY collection_id ORDER BY recorded_at NULLS LAST, site, collector_id NULLS FIRST, client_id NULLS FIRST,
+                               type_id NULLS FIRST, date_collected NULLS FIRST, weight NULLS FIRST, status NULLS FIRST) AS k
   FROM collection) WHERE k = 1
 """
 
