@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from wasteflow.plans import activity, changes, graph, quality, reports, rules, sites
+from wasteflow.plans import activity, changes, graph, ledgers, quality, reports, rules, sites
 from wasteflow.sources.tables import TABLE_NAMES
 from wasteflow.testing import duckdb_over, rows_of_duckdb, rows_of_spark, same_multiset
 
@@ -54,6 +54,12 @@ CASES = [
     (changes.collection_snapshot_copy, changes.COLLECTION_SNAPSHOT_COPY_SQL),
     (changes.two_site_transaction_apply, changes.TWO_SITE_TRANSACTION_APPLY_SQL),
     (changes.purge_triples_like, changes.PURGE_TRIPLES_LIKE_SQL),
+    (ledgers.site_export_merge, ledgers.SITE_EXPORT_MERGE_SQL),
+    (ledgers.processing_backlog_daily, ledgers.PROCESSING_BACKLOG_DAILY_SQL),
+    (ledgers.client_account_run, ledgers.CLIENT_ACCOUNT_RUN_SQL),
+    (ledgers.load_version_history, ledgers.LOAD_VERSION_HISTORY_SQL),
+    (ledgers.plant_recovery_monthly, ledgers.PLANT_RECOVERY_MONTHLY_SQL),
+    (ledgers.check_text_lengths, ledgers.CHECK_TEXT_LENGTHS_SQL),
     (graph.hierarchy_paths, graph.HIERARCHY_PATHS_SQL),
     (graph.hierarchy_stats, graph.HIERARCHY_STATS_SQL),
     (graph.hierarchy_totals, graph.HIERARCHY_TOTALS_SQL),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from wasteflow.plans.sites import append_new_rows
+from wasteflow.sources import committed
 from wasteflow.sources.committed import CommittedAppendLog
 from wasteflow.sources.generate import expand_collections, generate_transactions
 from wasteflow.sources.remote import FolderSite, remote_import, remote_scan
@@ -42,8 +44,31 @@ def test_committed_append_is_once_per_key(spark, small_dir):
     log = CommittedAppendLog(spark, new_output_dir(spark, "log_test"))
     rows = read_table(spark, small_dir, "waste_type")
     assert log.append(rows, "k1") and not log.append(rows, "k1") and log.append(rows, "k2")
-    assert log.read().count() == 2 * rows.count()
-    assert log.read(exclude="k2").count() == rows.count()
+    assert log.read(rows.schema).count() == 2 * rows.count()
+    assert log.read_key("k2", rows.schema).count() == rows.count() and log.read_key("k3", rows.schema) is None
+
+
+def test_keyed_state_gives_the_rows_before_each_batch(spark, monkeypatch):
+    monkeypatch.setattr(committed, "WHOLE_EVERY", 3)
+    state = committed.KeyedState(spark, new_output_dir(spark, "state_test"), ["k"], "k int, v int")
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "k int, v int")
+    state.begin(rows((0, 0), (9, 9)))
+    want = {0: 0, 9: 9}
+    for batch in range(8):
+        assert {r.k: r.v for r in state.before(batch).collect()} == want
+        state.put(rows((batch % 3, batch)), batch)
+        state.put(rows((5, 5)), batch)
+        want |= {batch % 3: batch}
+    assert {r.k: r.v for r in state.before(2).collect()} == {0: 0, 1: 1, 9: 9}
+
+
+def test_append_new_rows_adds_only_what_the_target_lacks(spark):
+    target = new_output_dir(spark, "append_test")
+    rows = lambda *values: spark.createDataFrame([(v,) for v in values], "v int")
+    assert append_new_rows(spark, rows(1, 1, None), target) == 3
+    assert append_new_rows(spark, rows(1, 1, None), target) == 0
+    assert append_new_rows(spark, rows(1, 1, 1, 2), target) == 2
+    assert sorted(map(str, committed.CommittedAppendLog(spark, target).read(rows(1).schema).select("v").toPandas()["v"])) == ["1.0", "1.0", "1.0", "2.0", "nan"]
 
 
 def test_folder_site_scan_pushes_the_date_filter(spark, small_dir):

@@ -20,28 +20,32 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def limit_audit(start_keys: DataFrame, judged: DataFrame) -> DataFrame:
-    """One audit row per statement of a feed whose changes were ``accepted`` or not.
-
-    An accepted INSERT or UPDATE sets its load, present or not, and an accepted
-    DELETE removes a present one; rejected rows are counted, but change nothing.
-    ``judged`` is the de-duplicated feed with upper-case op. Columns:
-    statement_id, operation (of the lowest seq), rows_affected, rows_rejected,
-    count_before (NULL for the first statement) and count_after. Statements
-    are in order of their highest seq.
+def limit_effects(start_keys: DataFrame, judged: DataFrame) -> DataFrame:
+    """``judged`` with ``effect`` (whether a row sets or removes a load) and ``delta``, how it moves their number.
+
+    ``judged`` is the de-duplicated feed (upper-case op) with ``accepted``. An
+    accepted INSERT or UPDATE sets its load, present or not, and an accepted
+    DELETE removes a present one; rejected rows change nothing.
     """
     known = judged.join(start_keys.select("collection_id", F.lit(True).alias("_start")).distinct(), "collection_id", "left")
     before = Window.partitionBy("collection_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     sets, removes = F.col("accepted") & F.col("op").isin("INSERT", "UPDATE"), F.col("accepted") & (F.col("op") == "DELETE")
-    present = F.coalesce(F.last(F.when(sets, True).when(removes, False), ignorenulls=True).over(before), F.col("_start"), F.lit(False))
-    effect = F.when(sets & ~F.col("_present"), 1).when(removes & F.col("_present"), -1).otherwise(0)
-    rows = known.withColumn("_present", present & F.col("collection_id").isNotNull())
-    statements = rows.groupBy("statement_id").agg(
-        F.max("seq").alias("last_seq"),
-        F.min_by("op", "seq").alias("operation"),
-        F.count_if(sets | (removes & F.col("_present"))).alias("rows_affected"),
-        F.count_if(~F.col("accepted")).alias("rows_rejected"),
-        F.sum(effect).alias("delta"),
+    last = F.last(F.when(sets, True).when(removes, False), ignorenulls=True).over(before)
+    rows = known.withColumn("_present", F.coalesce(last, F.col("_start"), F.lit(False)) & F.col("collection_id").isNotNull())
+    delta = F.when(sets & ~F.col("_present"), 1).when(removes & F.col("_present"), -1).otherwise(0)
+    return rows.withColumn("effect", sets | (removes & F.col("_present"))).withColumn("delta", delta).drop("_start", "_present")
+
+
+def limit_audit(start_keys: DataFrame, judged: DataFrame) -> DataFrame:
+    """One audit row per statement of a feed whose changes were ``accepted`` or not (see ``limit_effects``).
+
+    Columns: statement_id, operation (of the lowest seq), rows_affected,
+    rows_rejected, count_before (NULL for the first statement) and count_after.
+    Statements are in order of their highest seq.
+    """
+    statements = limit_effects(start_keys, judged).groupBy("statement_id").agg(
+        F.max("seq").alias("last_seq"), F.min_by("op", "seq").alias("operation"), F.count_if("effect").alias("rows_affected"),
+        F.count_if(~F.col("accepted")).alias("rows_rejected"), F.sum("delta").alias("delta"),
     )
     chained = running_sum(statements, [], ["last_seq"], "delta", "_sum")
     after = start_keys.agg(F.count_distinct("collection_id")).scalar() + F.col("_sum")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,20 +40,33 @@ SELECT 'remote_disposal', 'disposal', 10, (SELECT COUNT(*) FROM disposal)
 """
 
 
-def remote_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append site B's loads to the other site's load table exactly once.
+def append_new_rows(spark: SparkSession, rows: DataFrame, target: str) -> int:
+    """Append the rows that the table at ``target`` lacks, and return how many.
 
-    The batch is keyed by the source snapshot, so a rerun (here: a second,
-    retried run) finds the commit and adds nothing. Returns the rows as they
-    landed in the target.
+    Equal rows are counted: the table gets as many of each as ``rows`` has beyond
+    those it holds. So a run may be repeated, and may follow one that failed, or
+    changes of the source.
     """
-    t = Tables(spark, data_dir)
-    rows = t.collection.where(F.col("site") == "B")
-    target = CommittedAppendLog(spark, new_output_dir(spark, "remote_append") + "/collection")
-    batch_key = "site_b_" + hashlib.sha1(data_dir.encode()).hexdigest()[:16]
-    target.append(rows, batch_key)
-    target.append(rows, batch_key)
-    return target.read(SCHEMAS["collection"]).select(*t.collection.columns)
+    log = CommittedAppendLog(spark, target)
+    held = log.read(rows.schema)
+    missing = rows.exceptAll(held.drop("batch")).persist()
+    n = missing.count()
+    if n:
+        log.append(missing, uuid.uuid4().hex)
+    missing.unpersist()
+    return n
+
+
+def remote_append(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append site B's loads to the other site's load table, each exactly once over any number of runs.
+
+    ``target`` is that table's folder, a new one unless given. Returns the rows
+    as they stand there.
+    """
+    rows = Tables(spark, data_dir).collection.where(F.col("site") == "B")
+    target = target or new_output_dir(spark, "remote_append") + "/collection"
+    append_new_rows(spark, rows, target)
+    return CommittedAppendLog(spark, target).read(SCHEMAS["collection"]).drop("batch")
 
 
 REMOTE_APPEND_SQL = "SELECT * FROM collection WHERE site = 'B'"

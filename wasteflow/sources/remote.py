@@ -13,7 +13,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wasteflow.sources.committed import CommittedAppendLog
 from wasteflow.sources.tables import SCHEMAS, read_table
 
 
@@ -99,8 +98,3 @@ def remote_import(spark: SparkSession, site, tables: list[str], prefix: str = "r
         )
         report = one if report is None else report.unionByName(one)
     return report
-
-
-def append_once(spark: SparkSession, rows: DataFrame, target: str, batch_key: str) -> bool:
-    """Append ``rows`` to the committed log at ``target`` unless ``batch_key`` is already there."""
-    return CommittedAppendLog(spark, target).append(rows, batch_key)

@@ -76,6 +76,20 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# The most characters that text columns are declared to hold; others have no limit.
+TEXT_LIMITS: dict[str, dict[str, int]] = {
+    "collector": {"full_name": 100, "zone": 50, "contact": 15, "vehicle_no": 20, "vehicle_type": 20},
+    "client": {"name": 100, "city": 50, "category": 100},
+    "waste_type": {"type_name": 50},
+    "processing_plant": {"location": 100, "supervisor": 100},
+    "collection": {"status": 15},
+    "disposal": {"output": 100, "status": 20, "method": 20, "facility": 50},
+    "business_limit": {"rule_key": 64, "active": 1},
+    "hier_edge": {"parent_id": 20, "child_id": 20, "relationship": 20},
+    "triple": {"s": 64, "p": 64, "o": 64},
+    "payment": {"status": 20},
+}
+
 # Tables of the service, in the order reports list them.
 TABLE_NAMES = list(SCHEMAS)
 
