@@ -10,9 +10,9 @@ same class are indexed instead: the longer prefixes share more n-grams than
 there are classes, so that one class holds two of them.
 
 Texts that meet in the index are compared in full. Copies with equal sets are
-compared once. Within a group that meets, each text is first compared with one
-of them, and then only with texts that aren't yet known to be connected. A
-short bitmap of each set rules out most pairs just below the limit before that.
+compared once. Within a group that meets, each text is first compared with a few
+of them, one by one, and then only with texts that aren't yet known to be
+connected. A bitmap of each set rules out most pairs below the limit before that.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wasteflow.llm.components import connected_components
 from wasteflow.llm.wordarrays import NOT_SPACE, Words, blocks, lists, mix
-from wasteflow.session import new_output_dir
+from wasteflow.session import new_output_dir, remove_output
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -39,8 +39,10 @@ COUNTERS = 1 << 20
 CHUNK = 1 << 16
 # An n-gram is frequent if its counter holds this many times the average, and at least this many.
 FREQUENT_SHARE, FREQUENT_LEAST = 4, 64
-# 64-bit words of a set's bitmap.
-BITMAP_WORDS = 4
+# 64-bit words of a set's bitmap: enough to tell similar sets of some hundred n-grams from others.
+BITMAP_WORDS = 16
+# Texts of a key that all others are compared with, one after the other, before the rest are compared with each other.
+PIVOTS = 3
 # Bits of the filter that keeps the sets of texts worth comparing.
 FILTER_BITS = 1 << 24
 
@@ -162,16 +164,22 @@ def _describe(size: int):
     return describe
 
 
-def _index(size: int, percent: int, levels: np.ndarray, frequent: int, wanted: np.ndarray):
-    """Index entries of the texts whose ``bit`` is wanted."""
+def _wanted(batch: pa.RecordBatch, flags: np.ndarray) -> pa.RecordBatch:
+    """The rows whose ``bit`` is set in ``flags``, eight of which share a byte."""
+    bit = batch["bit"].to_numpy()
+    return batch.filter(pa.array((flags[bit >> 3] >> (bit & 7) & 1).astype(bool)))
+
+
+def _index(size: int, percent: int, levels: np.ndarray, frequent: int, flags: np.ndarray):
+    """Index entries of the texts that ``flags`` holds; ``levels`` has the binary logarithm of each counter."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(wanted[batch["bit"].to_numpy()]))
+            batch = _wanted(batch, flags)
             for row, data, offsets in blocks(batch["text"]):
                 runs, sizes = shingles(data, offsets, size)
                 # The frequency goes into the highest bits, so that rare n-grams sort first.
-                tokens = levels[(runs % np.uint64(COUNTERS)).astype(np.int64)] << _HASH_BITS | runs >> (np.uint64(64) - _HASH_BITS)
+                tokens = levels[(runs % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64) << _HASH_BITS | runs >> (np.uint64(64) - _HASH_BITS)
                 sets = _split(tokens, sizes)
                 keys, rests = zip(*(signatures(s, frequent << int(_HASH_BITS), percent) if len(s) else (s, s) for s in sets), strict=True)
                 n_keys = [len(k) for k in keys]
@@ -183,10 +191,10 @@ def _index(size: int, percent: int, levels: np.ndarray, frequent: int, wanted: n
     return index
 
 
-def _sets(size: int, wanted: np.ndarray):
+def _sets(size: int, flags: np.ndarray):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(wanted[batch["bit"].to_numpy()]))
+            batch = _wanted(batch, flags)
             for row, data, offsets in blocks(batch["text"]):
                 found = _split(*shingles(data, offsets, size))
                 yield pa.RecordBatch.from_arrays(
@@ -206,12 +214,12 @@ def _with_bit(texts: DataFrame) -> DataFrame:
 
 
 def _filter_of(ids: DataFrame) -> np.ndarray:
-    """A table of FILTER_BITS flags that holds all ``ids``, and few others unless there are millions."""
+    """A table of FILTER_BITS flags, as bytes, that holds all ``ids``, and few others unless there are millions."""
     bits = ids.select(_bit(ids.columns[0]).alias("bit"))
     words = bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, bit & 63)")).alias("flags")).toPandas()
     table = np.zeros(FILTER_BITS // 64, dtype=np.int64)
     table[words["word"].to_numpy(dtype=np.int64)] = words["flags"].to_numpy(dtype=np.int64)
-    return np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool)
+    return table.view(np.uint8)
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
@@ -240,7 +248,9 @@ def _similar(texts: DataFrame, pairs: DataFrame, size: int, percent: int, path:
     both = pairs.join(one, "a").join(other, "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     similar = both.where(shared * 100 >= (F.size("set_a") + F.size("set_b") - shared) * percent)
-    return _stored(similar.select("a", "b"), path)
+    links = _stored(similar.select("a", "b"), path)
+    remove_output(texts.sparkSession, f"{path}_sets")
+    return links
 
 
 def near_duplicates(
@@ -263,43 +273,61 @@ def near_duplicates(
     root = new_output_dir(spark, "near_duplicates")
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     counts = count_shingles(texts.select("text"), size)
-    levels = np.log2(counts + 1).astype(np.uint64)
+    levels = np.log2(counts + 1).astype(np.uint8)
     frequent = int(np.ceil(np.log2(max(FREQUENT_LEAST, FREQUENT_SHARE * counts.mean()))))
     same = ["n_shingles", "print1", "print2"]
     described = _stored(texts.mapInArrow(_describe(size), f"doc_id bigint, {', '.join(f'{c} bigint' for c in same)}, bitmap array<bigint>"), f"{root}/described")
     distinct = described.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("node"), F.min("bitmap").alias("bitmap"))
+    distinct = _stored(distinct, f"{root}/distinct")
 
     # One text of each group of copies is indexed. A few copies may pass the
     # filter too; they are linked like any others.
     # ``rest`` limits what two sets can share if a key is the first at which they meet.
-    wanted = _filter_of(distinct.select("node"))
-    postings = _with_bit(texts).mapInArrow(_index(size, percent, levels, frequent, wanted), "node bigint, n int, key bigint, rest int")
+    flags = _filter_of(distinct.select("node"))
+    postings = _with_bit(texts).mapInArrow(_index(size, percent, levels, frequent, flags), "node bigint, n int, key bigint, rest int")
     by_key = Window.partitionBy("key")
     meeting = _stored(
         postings.withColumn("pivot", F.min(F.struct("node", "n", "rest")).over(by_key)).withColumn("last", F.max("node").over(by_key))
         .withColumn("crowded", F.count("*").over(by_key) > 2)
-        .where("last != pivot.node").drop("last").distinct(),
+        .where("last != pivot.node and node != pivot.node").drop("last").distinct(),
         f"{root}/meeting",
     )
 
-    with_pivot = meeting.where("node != pivot.node").where(_possible("n", "rest", "pivot.n", "pivot.rest", percent))
-    pairs = _stored(with_pivot.select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct(), f"{root}/pairs")
-    links = _similar(texts, pairs, size, percent, f"{root}/links")
-    components = connected_components(links)
-
-    # Texts that meet but aren't connected yet are compared with each other.
-    nodes = distinct.select("node", "bitmap").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_ = meeting.where("crowded and node != pivot.node").join(nodes, "node").select("key", "node", "n", "rest", "bitmap", "component")
-    one, other = (open_.select("key", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "n", "rest", "bitmap", "component"))) for k in "ab")
-    unconnected = (
-        one.join(other, "key").where("component_a < component_b").where(_possible("n_a", "rest_a", "n_b", "rest_b", percent))
-        .where(_close("n_a", "bitmap_a", "n_b", "bitmap_b", percent))
-        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    )
-    more = _similar(texts, _stored(unconnected, f"{root}/more_pairs"), size, percent, f"{root}/more_links")
-    components = connected_components(links.union(more))
-
-    groups = distinct.select(*same, "node").join(components, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
+    def linked(pairs: DataFrame, step: int) -> DataFrame:
+        """The pairs (a, b) that are similar enough, compared in full if their bitmaps allow it."""
+        nodes = [distinct.select(F.col("node").alias(k), F.col("n_shingles").alias(f"n_{k}"), F.col("bitmap").alias(f"bitmap_{k}")) for k in "ab"]
+        close = pairs.distinct().join(nodes[0], "a").join(nodes[1], "b").where(_close("n_a", "bitmap_a", "n_b", "bitmap_b", percent))
+        return _similar(texts, _stored(close.select("a", "b"), f"{root}/pairs_{step}"), size, percent, f"{root}/links_{step}")
+
+    with_pivot = meeting.where(_possible("n", "rest", "pivot.n", "pivot.rest", percent))
+    first = connected_components(linked(with_pivot.select(F.col("pivot.node").alias("a"), F.col("node").alias("b")), 0))
+    labels = distinct.select("node").join(first, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+    # Texts that meet but aren't connected yet are compared with another one of them, and in the end with each other.
+    open_ = meeting.where("crowded").select("key", "node", "n", "rest")
+    for step in range(1, PIVOTS + 1):
+        labelled = open_.join(labels, "node")
+        mixed = labelled.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+        open_ = _stored(labelled.join(mixed.select("key"), "key"), f"{root}/open_{step}")
+        if open_.isEmpty():
+            break
+        one, other = (open_.select("key", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "n", "rest", "component"))) for k in "ab")
+        if step < PIVOTS:
+            turn = F.struct(F.xxhash64(F.lit(step), "node_a"), "node_a")
+            one = one.groupBy("key").agg(F.min_by(F.struct("node_a", "n_a", "rest_a", "component_a"), turn).alias("pivot")).select("key", "pivot.*")
+            apart = F.col("component_a") != F.col("component_b")
+        else:
+            apart = F.col("component_a") < F.col("component_b")
+        pairs = one.join(other, "key").where(apart & _possible("n_a", "rest_a", "n_b", "rest_b", percent))
+        links = linked(pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")), step)
+        # The links join whole components, of which there are fewer than texts.
+        ends = [labels.select(F.col("node").alias(k), F.col("component").alias(f"component_{k}")) for k in "ab"]
+        between = links.join(ends[0], "a").join(ends[1], "b").select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
+        merged = connected_components(between).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+        labels = _stored(labels.join(merged, "component", "left").select("node", F.coalesce("whole", "component").alias("component")), f"{root}/labels_{step}")
+        open_ = open_.drop("component")
+
+    groups = distinct.select(*same, "node").join(labels, "node").select(*same, F.col("component").alias("component_id"))
     return described.select("doc_id", *same).join(groups, same, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )
