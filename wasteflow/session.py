@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +52,42 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_root(spark) + "/checkpoints")
 
 
+_made: set[str] = set()
+
+
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; runs never overwrite each other."""
-    return f"{shared_root(spark)}/wasteflow/{job}/{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/wasteflow/{job}/{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
+
+
+@contextmanager
+def folders_made() -> Iterator[list[str]]:
+    """A list that gets the folders from ``new_output_dir`` made inside the ``with`` block, at its end."""
+    before, made = set(_made), []
+    yield made
+    made.extend(sorted(_made - before))
+
+
+def remove_output(spark: SparkSession, path: str) -> None:
+    """Delete a folder of interim results that nothing will read again.
+
+    Only folders from ``new_output_dir``, or below one, of the same process can be
+    deleted.
+    """
+    if not any(path == made or path.startswith(f"{made}/") for made in _made):
+        raise ValueError(f"{path} wasn't made by this process")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _made.discard(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of results that are no longer referenced.
+
+    It does so when the driver collects its garbage, which a driver with free
+    memory may put off until the executors' disks are full.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
