@@ -7,7 +7,7 @@ so only notices of a similar size are compared at all. Texts without any of the
 words that the notices can't do without are passed over.
 
 Passages are the whole text, each line, and runs of words as long as a notice,
-placed where a word that it can't do without stands. These runs go across line
+placed where a word pair stands of which a similar run needs at least one. These runs go across line
 breaks, so wrapped notices and those amid other words are found as well.
 """
 
@@ -85,27 +85,49 @@ def anchors(templates: list[list[str]], min_dice: float = MIN_DICE) -> set[str]:
     return chosen
 
 
-def _templates(spark: SparkSession, notices: dict[str, list[str]]) -> list[tuple[str, list[str], list[int]]]:
+def next_hashes(words: Column) -> Column:
+    """The hash of each word with the next one, in order."""
+    return F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.xxhash64(a, b))
+
+
+def _templates(spark: SparkSession, notices: dict[str, list[str]]) -> list[tuple[str, list[str], list[int], list[int]]]:
+    """Name, words, distinct word pairs and all word pairs in order of each notice."""
     rows = [(name, text) for name, texts in notices.items() for text in texts]
     split = spark.createDataFrame(rows, "name string, text string").select("name", F.split(normalised(F.col("text")), " ").alias("words"))
-    return [tuple(r) for r in split.select("name", "words", F.array_compact(word_pairs(F.col("words")))).collect()]
+    return [tuple(r) for r in split.select("name", "words", F.array_compact(word_pairs(F.col("words"))), next_hashes(F.col("words"))).collect()]
 
 
-def _runs(templates: list[list[str]], min_dice: float) -> Column:
-    """Runs of ``placed``, the words of a text with their lines, that stand around an anchor as a template does."""
-    around: dict[str, set[tuple[int, int]]] = {}
-    for words in templates:
-        for word in anchors([words], min_dice):
-            around.setdefault(word, set()).update((at, len(words)) for at, own in enumerate(words) if own == word)
-    places = F.create_map(*(x for word, own in sorted(around.items()) for x in (F.lit(word), F.array(*(F.struct(F.lit(at).alias("at"), F.lit(n).alias("n")) for at, n in sorted(own))))))
-    numbered = F.transform("placed", lambda x, i: F.struct(x["word"].alias("word"), i.alias("i")))
-    found = F.filter(numbered, lambda x: x["word"].isin(*sorted(around)))
-    starts = F.flatten(F.transform(found, lambda x: F.transform(F.element_at(places, x["word"]), lambda p: F.struct((x["i"] - p["at"]).alias("begin"), p["n"].alias("n")))))
+def anchor_pairs(words: list[str], min_dice: float = MIN_DICE) -> list[int]:
+    """Where the word pairs of a template begin of which every similar passage holds at least one.
+
+    A similar passage lacks no more than a certain number of the template's
+    pairs, so one more than that is enough. Pairs of long words are preferred,
+    since few texts hold them.
+    """
+    pairs = {pair: at for at, pair in reversed(list(enumerate(zip(words, words[1:], strict=False))))}
+    dispensable = len(pairs) - ceil(len(pairs) * min_dice / (2 - min_dice))
+    chosen = set(sorted(pairs, key=lambda pair: (-len(pair[0]) - len(pair[1]), pair))[: dispensable + 1])
+    return [at for at, pair in enumerate(zip(words, words[1:], strict=False)) if pair in chosen]
+
+
+def _runs(templates: list[tuple[list[str], list[int]]], min_dice: float) -> Column:
+    """Runs of ``placed``, the words of a text with their lines, that stand around an anchor pair as a template does.
+
+    ``hashes`` has the hash of each word with the next one; a run's pairs are a slice of it.
+    """
+    around: dict[int, set[tuple[int, int]]] = {}
+    for words, hashes in templates:
+        for at in anchor_pairs(words, min_dice):
+            around.setdefault(hashes[at], set()).add((at, len(words)))
+    places = F.create_map(*(x for pair, own in sorted(around.items()) for x in (F.lit(pair), F.array(*(F.struct(F.lit(at).alias("at"), F.lit(n).alias("n")) for at, n in sorted(own))))))
+    numbered = F.transform("hashes", lambda x, i: F.when(x.isin(*sorted(around)), F.struct(x.alias("pair"), i.alias("i"))))
+    starts = F.flatten(F.transform(F.array_compact(numbered), lambda x: F.transform(F.element_at(places, x["pair"]), lambda p: F.struct((x["i"] - p["at"]).alias("begin"), p["n"].alias("n")))))
     whole = F.filter(F.array_distinct(starts), lambda s: (s["begin"] >= 0) & (s["begin"] + s["n"] <= F.size("placed")))
+    line = lambda at: F.get("placed", at)["line"]
 
     def run(s: Column) -> Column:
-        own = F.slice("placed", s["begin"] + 1, s["n"])
-        return F.struct(own[0]["line"].alias("line"), F.element_at(own, -1)["line"].alias("last"), s["begin"].alias("begin"), s["n"].alias("n"), own["word"].alias("words"))
+        own = F.array_distinct(F.slice("hashes", s["begin"] + 1, s["n"] - 1))
+        return F.struct(line(s["begin"]).alias("line"), line(s["begin"] + s["n"] - 1).alias("last"), s["begin"].alias("begin"), s["n"].alias("n"), own.alias("pairs"))
 
     return F.transform(whole, run)
 
@@ -133,23 +155,19 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     named = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     named = named.withColumn("lower", F.lower("text"))
     lines = F.split(text, "\n")
-    possible = reduce(Column.__or__, [F.col("lower").contains(word) for word in sorted(anchors([words for _, words, _ in templates], min_dice))])
+    possible = reduce(Column.__or__, [F.col("lower").contains(word) for word in sorted(anchors([words for _, words, *_ in templates], min_dice))])
     # The words of each line with its number; a text of one line has the number 0.
     several = F.size(lines) > 1
     split_line = lambda x: F.split(normalised(x), " ")
     placed = F.flatten(F.transform(lines, lambda x, i: F.transform(F.array_remove(split_line(x), ""), lambda w: F.struct(w.alias("word"), F.when(several, i + 1).otherwise(0).alias("line")))))
-    passage = lambda x, line: F.struct(line.alias("line"), line.alias("last"), F.lit(-1).alias("begin"), F.lit(0).alias("n"), split_line(x).alias("words"))
-    named = named.withColumn("possible", possible).withColumn("placed", F.when(F.col("possible"), placed))
+    passage = lambda x, line: F.struct(line.alias("line"), line.alias("last"), F.lit(-1).alias("begin"), F.lit(0).alias("n"), F.array_compact(word_pairs(split_line(x))).alias("pairs"))
+    named = named.withColumn("possible", possible).withColumn("placed", F.when(F.col("possible"), placed)).withColumn("hashes", next_hashes(F.col("placed.word")))
     # The whole text always comes first, so that every text keeps a row.
     whole = F.array(passage(F.when(F.col("possible"), text).otherwise(""), F.lit(0)))
     each = F.when(several, F.transform(lines, lambda x, i: passage(x, i + 1))).otherwise(F.slice(whole, 1, 0))
-    passages = F.when(F.col("possible"), F.concat(whole, each, _runs([words for _, words, _ in templates], min_dice))).otherwise(whole)
-    smallest = min(len(pairs) for *_, pairs in templates) * min_dice / (2 - min_dice)
-    split = (
-        named.select("row", "doc_id", F.inline(passages))
-        .where((F.size("words") - 1 >= smallest) | (F.col("line") == 0))
-        .select("row", "doc_id", "line", "last", "begin", "n", F.array_compact(word_pairs(F.col("words"))).alias("pairs"))
-    )
+    passages = F.when(F.col("possible"), F.concat(whole, each, _runs([(words, hashes) for _, words, _, hashes in templates], min_dice))).otherwise(whole)
+    smallest = min(len(pairs) for _, _, pairs, _ in templates) * min_dice / (2 - min_dice)
+    split = named.select("row", "doc_id", F.inline(passages)).where((F.size("pairs") >= smallest) | (F.col("line") == 0))
     n = F.size("pairs")
 
     def dice(words: list[str], pairs: list[int]) -> Column:
@@ -159,7 +177,7 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return F.when(comparable, 2.0 * shared / (n + len(pairs))).otherwise(0.0)
 
     # The smallest struct has the highest coefficient, then the first name.
-    best = F.least(*(F.struct((-dice(words, pairs)).alias("rank"), F.lit(name).alias("license")) for name, words, pairs in templates))
+    best = F.least(*(F.struct((-dice(words, pairs)).alias("rank"), F.lit(name).alias("license")) for name, words, pairs, _ in templates))
     scored = split.select("row", "doc_id", "line", "last", "begin", "n", best.alias("best"))
     alike, is_run = F.col("best.rank") <= -min_dice, F.col("n") > 0
     notice = F.when(alike & ~is_run, F.struct("line", F.col("best.license").alias("license"), (-F.col("best.rank")).alias("dice")))
