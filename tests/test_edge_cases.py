@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime
 import decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from wasteflow.operators import graph
 from wasteflow.operators import quality as Q
 from wasteflow.operators import reports as R
 from wasteflow.sources.tables import SCHEMAS
@@ -78,3 +80,13 @@ def test_site_union_stacks_separate_exports_and_keeps_duplicates(spark):
     b = loads(spark, [(3, None, 1, 1, 1, DAY, D("2.00"), None, None)])
     rows = sorted((r.collection_id, r.site) for r in R.site_union({"A": a, "B": b}).collect())
     assert rows == [(2, "A"), (2, "A"), (3, "B")]
+
+
+def test_a_small_cycle_among_many_nodes_is_found_early(spark, monkeypatch):
+    """Chains of three edges and one cycle of two: the walks stop getting fewer after a few rounds."""
+    rounds = []
+    monkeypatch.setattr(graph, "_materialize", lambda df: rounds.append(1) or df.checkpoint(eager=True))
+    edges = [(f"{c}.{k}", f"{c}.{k + 1}") for c in range(60) for k in range(3)] + [("x", "y"), ("y", "x")]
+    with pytest.raises(graph.CycleError):
+        graph.inference_stats(spark.createDataFrame(edges, "s string, o string"))
+    assert len(rounds) <= 6

@@ -185,8 +185,8 @@ def inference_stats(edges: DataFrame) -> DataFrame:
     Chains are counted, not built: ``walks[k](v)`` (walks of exactly k edges
     from v) is the sum of ``walks[k-1](w)`` over the edges v -> w. Each round
     is one join and one aggregate over the edges; the rounds stop when no walk
-    is longer, and a cycle (walks longer than the node count) raises
-    ``CycleError``.
+    is longer. The nodes from which a walk of k edges starts become fewer with
+    every k unless they all lead to a cycle, which raises ``CycleError``.
     """
     spark = edges.sparkSession
     edges = edges.persist()
@@ -194,9 +194,8 @@ def inference_stats(edges: DataFrame) -> DataFrame:
         F.count_distinct("s").alias("subjects"),
         F.count_distinct("o").alias("inferred_types"),
     ).first()
-    n_nodes = edges.select(F.col("s").alias("v")).union(edges.select(F.col("o").alias("v"))).distinct().count()
     walks = _materialize(edges.groupBy(F.col("s").alias("v")).agg(F.count("*").cast("decimal(38,0)").alias("w")))
-    total = walks.agg(F.sum("w")).first()[0] or 0
+    starts, total = walks.agg(F.count("*"), F.coalesce(F.sum("w"), F.lit(0))).first()
     length = 1 if total else 0
     while True:
         nxt = (
@@ -205,15 +204,15 @@ def inference_stats(edges: DataFrame) -> DataFrame:
             .agg(F.sum("w").alias("w"))
         )
         nxt = _materialize(nxt)
-        added = nxt.agg(F.sum("w")).first()[0]
-        if not added:
+        left, added = nxt.agg(F.count("*"), F.sum("w")).first()
+        if not left:
             break
         length += 1
-        if length > n_nodes:
+        if left == starts:
             edges.unpersist()
             raise CycleError("the isA edges contain a cycle: chains would be infinite")
         total += added
-        walks = nxt
+        walks, starts = nxt, left
     edges.unpersist()
     return spark.createDataFrame(
         [(int(basics["subjects"]), int(basics["inferred_types"]), length, int(total))],
