@@ -110,26 +110,35 @@ def anchor_pairs(words: list[str], min_dice: float = MIN_DICE) -> list[int]:
     return [at for at, pair in enumerate(zip(words, words[1:], strict=False)) if pair in chosen]
 
 
-def _runs(templates: list[tuple[list[str], list[int]]], min_dice: float) -> Column:
-    """Runs of ``placed``, the words of a text with their lines, that stand around an anchor pair as a template does.
-
-    ``hashes`` has the hash of each word with the next one; a run's pairs are a slice of it.
-    """
+def _places(templates: list[tuple[list[str], list[int]]], min_dice: float) -> dict[int, list[tuple[int, int]]]:
+    """For each anchor pair, by its hash: how many words before it a notice begins, and how many words it has."""
     around: dict[int, set[tuple[int, int]]] = {}
     for words, hashes in templates:
         for at in anchor_pairs(words, min_dice):
             around.setdefault(hashes[at], set()).add((at, len(words)))
-    places = F.create_map(*(x for pair, own in sorted(around.items()) for x in (F.lit(pair), F.array(*(F.struct(F.lit(at).alias("at"), F.lit(n).alias("n")) for at, n in sorted(own))))))
-    numbered = F.transform("hashes", lambda x, i: F.when(x.isin(*sorted(around)), F.struct(x.alias("pair"), i.alias("i"))))
-    starts = F.flatten(F.transform(F.array_compact(numbered), lambda x: F.transform(F.element_at(places, x["pair"]), lambda p: F.struct((x["i"] - p["at"]).alias("begin"), p["n"].alias("n")))))
-    whole = F.filter(F.array_distinct(starts), lambda s: (s["begin"] >= 0) & (s["begin"] + s["n"] <= F.size("placed")))
-    line = lambda at: F.get("placed", at)["line"]
+    return {pair: sorted(own) for pair, own in sorted(around.items())}
+
+
+def _runs(places: dict[int, list[tuple[int, int]]]) -> Column:
+    """Runs of words that stand around an anchor pair as a notice does.
+
+    ``hits`` has the positions of anchor pairs in ``hashes``, the hash of each
+    word with the next one, and ``line_of`` the line of each word. A run is
+    first one number, begin and length, since only those are made distinct in linear time.
+    """
+    known = F.create_map(*(x for pair, own in places.items() for x in (F.lit(pair), F.array(*(F.struct(F.lit(at).alias("at"), F.lit(n).alias("n")) for at, n in own)))))
+
+    def begin(i: Column, p: Column) -> Column:
+        inside = (i >= p["at"]) & (i - p["at"] + p["n"] <= F.size("line_of"))
+        return F.when(inside, F.shiftleft((i - p["at"]).cast("bigint"), 32) + p["n"])
 
-    def run(s: Column) -> Column:
-        own = F.array_distinct(F.slice("hashes", s["begin"] + 1, s["n"] - 1))
-        return F.struct(line(s["begin"]).alias("line"), line(s["begin"] + s["n"] - 1).alias("last"), s["begin"].alias("begin"), s["n"].alias("n"), own.alias("pairs"))
+    def run(code: Column) -> Column:
+        first, n = F.shiftright(code, 32).cast("int"), code.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+        own = F.array_distinct(F.transform(F.sequence(first, first + n - 2), lambda i: F.get("hashes", i)))
+        return F.struct(F.get("line_of", first).alias("line"), F.get("line_of", first + n - 1).alias("last"), first.alias("begin"), n.alias("n"), own.alias("pairs"))
 
-    return F.transform(whole, run)
+    placed = F.flatten(F.transform("hits", lambda i: F.transform(F.element_at(known, F.get("hashes", i)), lambda p: begin(i, p))))
+    return F.transform(F.array_distinct(F.array_compact(placed)), run)
 
 
 def _apart(runs: Column) -> Column:
@@ -151,23 +160,25 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts have none.
     """
     templates = _templates(docs.sparkSession, notices or NOTICES)
-    text = F.col("text")
-    named = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    named = named.withColumn("lower", F.lower("text"))
-    lines = F.split(text, "\n")
+    places = _places([(words, hashes) for _, words, _, hashes in templates], min_dice)
+    named = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), F.lower(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("lower"))
     possible = reduce(Column.__or__, [F.col("lower").contains(word) for word in sorted(anchors([words for _, words, *_ in templates], min_dice))])
-    # The words of each line with its number; a text of one line has the number 0.
-    several = F.size(lines) > 1
-    split_line = lambda x: F.split(normalised(x), " ")
-    placed = F.flatten(F.transform(lines, lambda x, i: F.transform(F.array_remove(split_line(x), ""), lambda w: F.struct(w.alias("word"), F.when(several, i + 1).otherwise(0).alias("line")))))
-    passage = lambda x, line: F.struct(line.alias("line"), line.alias("last"), F.lit(-1).alias("begin"), F.lit(0).alias("n"), F.array_compact(word_pairs(split_line(x))).alias("pairs"))
-    named = named.withColumn("possible", possible).withColumn("placed", F.when(F.col("possible"), placed)).withColumn("hashes", next_hashes(F.col("placed.word")))
-    # The whole text always comes first, so that every text keeps a row.
-    whole = F.array(passage(F.when(F.col("possible"), text).otherwise(""), F.lit(0)))
-    each = F.when(several, F.transform(lines, lambda x, i: passage(x, i + 1))).otherwise(F.slice(whole, 1, 0))
-    passages = F.when(F.col("possible"), F.concat(whole, each, _runs([(words, hashes) for _, words, _, hashes in templates], min_dice))).otherwise(whole)
+    # Each step reads the columns of the one before more than once, so Spark computes them once per text.
+    lines = F.split(F.regexp_replace("lower", r"[^\p{L}\p{N}\n]+", " "), "\n")
+    split = named.select("row", "doc_id", F.when(possible, F.transform(lines, lambda x: F.array_remove(F.split(x, " "), ""))).alias("lines"))
+    # The line of each word; a text of one line has the number 0.
+    line_of = F.flatten(F.transform("lines", lambda x, i: F.array_repeat(F.when(F.size("lines") > 1, i + 1).otherwise(0), F.size(x))))
+    hashed = split.select("*", line_of.alias("line_of"), F.flatten("lines").alias("words")).select("row", "doc_id", "lines", "line_of", next_hashes(F.col("words")).alias("hashes"))
+    hits = F.array_compact(F.transform("hashes", lambda x, i: F.when(x.isin(*places), i)))
+    marked = hashed.select("*", hits.alias("hits"))
+    # A text or line without an anchor pair can't resemble a notice. The whole text always comes first, so that every text keeps a row.
+    passage = lambda line, hashes: F.struct(line.alias("line"), line.alias("last"), F.lit(-1).alias("begin"), F.lit(0).alias("n"), F.array_distinct(hashes).alias("pairs"))
+    nothing = F.array(passage(F.lit(0), F.array().cast("array<bigint>")))
+    own_line = lambda i: F.when((F.get("line_of", i) > 0) & (F.get("line_of", i) == F.get("line_of", i + 1)), F.get("line_of", i))
+    each = F.transform(F.array_distinct(F.array_compact(F.transform("hits", own_line))), lambda line: passage(line, next_hashes(F.get("lines", line - 1))))
+    passages = F.when(F.size("hits") > 0, F.concat(F.array(passage(F.lit(0), F.col("hashes"))), each, _runs(places))).otherwise(nothing)
     smallest = min(len(pairs) for _, _, pairs, _ in templates) * min_dice / (2 - min_dice)
-    split = named.select("row", "doc_id", F.inline(passages)).where((F.size("pairs") >= smallest) | (F.col("line") == 0))
+    compared = marked.select("row", "doc_id", F.inline(passages)).where((F.size("pairs") >= smallest) | (F.col("line") == 0))
     n = F.size("pairs")
 
     def dice(words: list[str], pairs: list[int]) -> Column:
@@ -178,7 +189,7 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     # The smallest struct has the highest coefficient, then the first name.
     best = F.least(*(F.struct((-dice(words, pairs)).alias("rank"), F.lit(name).alias("license")) for name, words, pairs, _ in templates))
-    scored = split.select("row", "doc_id", "line", "last", "begin", "n", best.alias("best"))
+    scored = compared.select("row", "doc_id", "line", "last", "begin", "n", best.alias("best"))
     alike, is_run = F.col("best.rank") <= -min_dice, F.col("n") > 0
     notice = F.when(alike & ~is_run, F.struct("line", F.col("best.license").alias("license"), (-F.col("best.rank")).alias("dice")))
     run = F.when(alike & is_run, F.struct("best.rank", "best.license", "begin", "n", "line", "last"))
