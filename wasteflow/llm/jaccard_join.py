@@ -286,22 +286,42 @@ def near_duplicates(
     flags = _filter_of(distinct.select("node"))
     postings = _with_bit(texts).mapInArrow(_index(size, percent, levels, frequent, flags), "node bigint, n int, key bigint, rest int")
     by_key = Window.partitionBy("key")
+    least = F.min(F.struct("node", "n", "rest")).over(by_key)
+    members = F.xxhash64(F.count("*").over(by_key), F.bit_xor(F.xxhash64("node")).over(by_key))
+    met = postings.select("node", "n", "rest", least.alias("pivot"), F.max("node").over(by_key).alias("last"), (F.count("*").over(by_key) > 2).alias("crowded"), members.alias("key"))
+    # Near copies share many keys that nobody else has. Keys with the same members bring the same
+    # texts together, so they become one, with the widest limits of them all.
     meeting = _stored(
-        postings.withColumn("pivot", F.min(F.struct("node", "n", "rest")).over(by_key)).withColumn("last", F.max("node").over(by_key))
-        .withColumn("crowded", F.count("*").over(by_key) > 2)
-        .where("last != pivot.node and node != pivot.node").drop("last").distinct(),
+        met.where("last != pivot.node and node != pivot.node")
+        .groupBy("key", "node", F.col("pivot.node").alias("pivot"))
+        .agg(F.min("n").alias("n"), F.max("rest").alias("rest"), F.min("pivot.n").alias("n_pivot"), F.max("pivot.rest").alias("rest_pivot"), F.max("crowded").alias("crowded")),
         f"{root}/meeting",
     )
 
-    def linked(pairs: DataFrame, step: int) -> DataFrame:
+    def linked(pairs: DataFrame, step: str) -> DataFrame:
         """The pairs (a, b) that are similar enough, compared in full if their bitmaps allow it."""
         nodes = [distinct.select(F.col("node").alias(k), F.col("n_shingles").alias(f"n_{k}"), F.col("bitmap").alias(f"bitmap_{k}")) for k in "ab"]
         close = pairs.distinct().join(nodes[0], "a").join(nodes[1], "b").where(_close("n_a", "bitmap_a", "n_b", "bitmap_b", percent))
         return _similar(texts, _stored(close.select("a", "b"), f"{root}/pairs_{step}"), size, percent, f"{root}/links_{step}")
 
-    with_pivot = meeting.where(_possible("n", "rest", "pivot.n", "pivot.rest", percent))
-    first = connected_components(linked(with_pivot.select(F.col("pivot.node").alias("a"), F.col("node").alias("b")), 0))
+    def with_components(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+        ends = [labels.select(F.col("node").alias(k), F.col("component").alias(f"component_{k}")) for k in "ab"]
+        return pairs.join(ends[0], "a").join(ends[1], "b")
+
+    def merged(labels: DataFrame, links: DataFrame, step: str) -> DataFrame:
+        """``labels`` after ``links`` join whole components, of which there are fewer than texts."""
+        between = with_components(links, labels).select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
+        wholes = connected_components(between).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+        return _stored(labels.join(wholes, "component", "left").select("node", F.coalesce("whole", "component").alias("component")), f"{root}/labels_{step}")
+
+    # Each text is compared with the first of all texts that it meets, then with
+    # the first one of every key unless they are connected by now.
+    with_pivot = meeting.where(_possible("n", "rest", "n_pivot", "rest_pivot", percent)).select(F.col("pivot").alias("a"), F.col("node").alias("b"))
+    first = connected_components(linked(with_pivot.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "first"))
     labels = distinct.select("node").join(first, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    labels = _stored(labels, f"{root}/labels_first")
+    apart = with_components(with_pivot.distinct(), labels).where("component_a != component_b").select("a", "b")
+    labels = merged(labels, linked(apart, "pivots"), "pivots")
 
     # Texts that meet but aren't connected yet are compared with another one of them, and in the end with each other.
     open_ = meeting.where("crowded").select("key", "node", "n", "rest")
@@ -319,12 +339,8 @@ def near_duplicates(
         else:
             apart = F.col("component_a") < F.col("component_b")
         pairs = one.join(other, "key").where(apart & _possible("n_a", "rest_a", "n_b", "rest_b", percent))
-        links = linked(pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")), step)
-        # The links join whole components, of which there are fewer than texts.
-        ends = [labels.select(F.col("node").alias(k), F.col("component").alias(f"component_{k}")) for k in "ab"]
-        between = links.join(ends[0], "a").join(ends[1], "b").select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
-        merged = connected_components(between).select(F.col("node").alias("component"), F.col("component").alias("whole"))
-        labels = _stored(labels.join(merged, "component", "left").select("node", F.coalesce("whole", "component").alias("component")), f"{root}/labels_{step}")
+        links = linked(pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")), str(step))
+        labels = merged(labels, links, str(step))
         open_ = open_.drop("component")
 
     groups = distinct.select(*same, "node").join(labels, "node").select(*same, F.col("component").alias("component_id"))
