@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -182,6 +183,24 @@ def test_warc_records_refer_to_their_response(spark):
     assert text.source_payload_digest == warc_derivatives.digest(body.encode()) and records[None, "conversion"].block == ""
 
 
+def test_written_warc_records_can_be_read_by_their_length(spark, tmp_path):
+    """The pages are made up for the test."""
+    responses = [(f"<urn:{i}>", "http://x/", "2024-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\n\r\n", f"<p>Seite {i}: größer</p><p></p><p>zwei</p>") for i in range(5)]
+    frame = spark.createDataFrame(responses, "record_id string, target_uri string, date string, http_headers string, body string")
+    records = warc_derivatives.build_derivatives(frame)
+    warc_derivatives.write_records(records, str(tmp_path / "warc"))
+    blocks = []
+    for file in (tmp_path / "warc").glob("warc_type=*/*.gz"):
+        data = gzip.decompress(file.read_bytes())
+        while data:
+            header, data = data.split(b"\r\n\r\n", 1)
+            length = int(header.split(b"Content-Length: ")[1].split(b"\r\n")[0])
+            assert header.startswith(b"WARC/1.") and data[length : length + 4] == b"\r\n\r\n"
+            blocks.append(data[:length].decode())
+            data = data[length + 4 :]
+    assert sorted(blocks) == sorted(r.block for r in records.collect())
+
+
 @pytest.mark.parametrize("end", ["<body>", "</head>", "</head><body>", ""])
 def test_pages_may_leave_out_the_end_of_their_head(end):
     """The page is made up for the test."""

@@ -132,5 +132,6 @@ def build_derivatives(responses: DataFrame) -> DataFrame:
 
 def write_records(records: DataFrame, path: str) -> None:
     """Write records as WARC text, a folder for each type; files can be joined in any order."""
-    joined = F.concat("header", "block", F.lit("\r\n\r\n")).alias("value")
-    records.select(joined, "warc_type").write.partitionBy("warc_type").option("lineSep", "").option("compression", "gzip").text(path)
+    joined = F.concat("header", "block").alias("value")
+    # A record ends with two line breaks, which Spark writes after each value.
+    records.select(joined, "warc_type").write.partitionBy("warc_type").option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
