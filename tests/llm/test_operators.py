@@ -11,6 +11,7 @@ import textwrap
 
 import numpy as np
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from wasteflow.llm import (
@@ -72,6 +73,15 @@ def test_contamination_counts_words_inside_benchmark_passages(spark, docs, rows,
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_index_keeps_few_segments_in_memory_at_once(spark):
+    words = F.expr("array_join(transform(sequence(1, 1000000), x -> hex(x * 16 + id)), ' ')")
+    docs = spark.range(0, 4, 1, 1).select(F.col("id").alias("doc_id"), words.alias("text"))
+    path = decontamination.new_output_dir(spark, "test_row_groups")
+    assert decontamination.build_index(docs, path).count() == 4
+    groups = [f.metadata.row_group(i).num_rows for f in parquet.ParquetDataset(path).fragments for i in range(f.metadata.num_row_groups)]
+    assert sum(groups) == 4 and max(groups) <= 2
+
+
 def test_near_duplicates_equal_a_comparison_of_all_pairs(docs, empty, rows):
     def grams(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())

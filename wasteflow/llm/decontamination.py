@@ -32,6 +32,9 @@ SEGMENT_WORDS = 1_000_000
 GAP = 16
 # Benchmark text sent to the tasks at once; a larger benchmark takes more passes over the index.
 QUERY_BYTES = 8 << 20
+# A segment takes megabytes, and Parquet keeps a row group in memory when it writes or reads one.
+# By default it looks at the group's size only after 100 rows; here it does so after each.
+ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 
 SEGMENTS = (
     "segment string, doc_ids array<bigint>, first_word array<int>,"
@@ -84,7 +87,7 @@ def build_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: st
     ASCII. A NULL text has no words.
     """
     texts = docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("string"))
-    texts.mapInArrow(_segments, SEGMENTS).write.mode("errorifexists").parquet(path)
+    texts.mapInArrow(_segments, SEGMENTS).write.mode("errorifexists").options(**ROW_GROUPS).parquet(path)
     return docs.sparkSession.read.schema(SEGMENTS).parquet(path)
 
 
