@@ -34,3 +34,10 @@ def test_report_scans_only_the_columns_it_needs(spark, small_dir):
     plan = plan_of(reports.weight_by_city(spark, small_dir))
     scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
     assert sorted(s.count(",") + 1 for s in scans) == [2, 3]
+
+
+def test_idle_plants_are_found_among_distinct_plants(spark, small_dir):
+    """A busy plant's disposals must not meet in one task only to show that it isn't idle."""
+    plan = reports.plant_disposal_chain(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    anti = plan[plan.index("LeftAnti") :]
+    assert re.search(r"Aggregate \[plant_id#\d+L?\], \[plant_id", anti)

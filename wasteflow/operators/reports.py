@@ -298,7 +298,9 @@ def plant_disposal_chain(plant: DataFrame, disposal: DataFrame, collection: Data
     """plant LEFT JOIN disposal LEFT JOIN collection, as rows.
 
     Written as an inner join of disposals to the small plant list plus the
-    plants without disposals, so the plant list can be broadcast.
+    plants without disposals, so the plant list can be broadcast. Those are
+    found among the distinct plants of the disposals: a busy plant may have a
+    good part of all rows, which would otherwise meet in one task.
     """
     plants = checked_broadcast(plant.select("plant_id"))
     chained = (
@@ -306,7 +308,7 @@ def plant_disposal_chain(plant: DataFrame, disposal: DataFrame, collection: Data
         .join(plants, "plant_id")
         .join(collection.select("collection_id", "site", "weight"), "collection_id", "left")
     )
-    idle = plants.join(disposal.select("plant_id"), "plant_id", "left_anti").select(
+    idle = plants.join(disposal.select("plant_id").distinct(), "plant_id", "left_anti").select(
         "plant_id",
         F.lit(None).cast("bigint").alias("disposal_id"),
         F.lit(None).cast("bigint").alias("collection_id"),
