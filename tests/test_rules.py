@@ -193,3 +193,11 @@ def test_capacity_that_comes_back(spark, step_rows):
                 want[g, s] = (fits, used)
             used -= sum(w for x, (w, back) in own.items() if back == s and x in accepted)
     assert {(r.g, r.seq): (r.accepted, r._used) for r in found.collect()} == want
+
+
+def test_daily_limit_replay_finds_the_current_loads_once(spark, small_dir, monkeypatch):
+    calls, find = [], P.current_loads
+    monkeypatch.setattr(P, "current_loads", lambda loads: calls.append(1) or find(loads))
+    paths = P.replay_daily_limit(spark, small_dir)
+    assert len(calls) == 1
+    assert all(spark.read.parquet(path).count() for path in paths.values())

@@ -73,15 +73,14 @@ FROM cand c
 """
 
 
-def _limit_decisions(t: Tables) -> DataFrame:
-    return RU.enforce_daily_limit(
-        current_loads(t.collection), C.feed(t.collection_change), RU.active_limit(t.business_limit)
-    )
+def _limit_decisions(t: Tables, current: DataFrame) -> DataFrame:
+    return RU.enforce_daily_limit(current, C.feed(t.collection_change), RU.active_limit(t.business_limit))
 
 
 def enforce_daily_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the change feed in order under the daily limit, with each change's decision and reason."""
-    return _limit_decisions(Tables(spark, data_dir))
+    t = Tables(spark, data_dir)
+    return _limit_decisions(t, current_loads(t.collection))
 
 
 def replay_daily_limit(spark: SparkSession, data_dir: str) -> dict[str, str]:
@@ -94,11 +93,12 @@ def replay_daily_limit(spark: SparkSession, data_dir: str) -> dict[str, str]:
     t = Tables(spark, data_dir)
     base = new_output_dir(spark, "daily_limit_run")
     feed = C.feed(t.collection_change)
-    paths = {"decisions": write_snapshot(_limit_decisions(t), f"{base}/decisions")}
+    # Every step below starts from the current loads; finding them moves the whole table, so it is done once.
+    current = spark.read.parquet(write_snapshot(current_loads(t.collection), f"{base}/current"))
+    paths = {"decisions": write_snapshot(_limit_decisions(t, current), f"{base}/decisions")}
     decisions = spark.read.parquet(paths["decisions"])
     paths["rejected_changes"] = write_snapshot(decisions.where(~F.col("accepted")), f"{base}/rejected_changes")
     judged = feed.join(decisions.select("seq", "accepted"), "seq")
-    current = current_loads(t.collection)
     accepted = judged.where("accepted").drop("accepted")
     paths["collection"] = write_snapshot(C.apply_changes(current, accepted), f"{base}/collection")
     paths["audit"] = write_snapshot(ST.limit_audit(current.select("collection_id"), judged), f"{base}/audit")
