@@ -13,7 +13,7 @@ from wasteflow.operators.capacity import greedy_admit
 from wasteflow.operators.reports import current_loads
 from wasteflow.plans.changes import FEED_SQL
 from wasteflow.plans.reports import CURRENT_LOADS_SQL
-from wasteflow.session import new_output_dir
+from wasteflow.session import new_output_dir, remove_output
 from wasteflow.sources.snapshots import write_snapshot
 from wasteflow.sources.tables import Tables
 
@@ -102,6 +102,7 @@ def replay_daily_limit(spark: SparkSession, data_dir: str) -> dict[str, str]:
     accepted = judged.where("accepted").drop("accepted")
     paths["collection"] = write_snapshot(C.apply_changes(current, accepted), f"{base}/collection")
     paths["audit"] = write_snapshot(ST.limit_audit(current.select("collection_id"), judged), f"{base}/audit")
+    remove_output(spark, f"{base}/current")
     return paths
 
 
