@@ -2,9 +2,11 @@
 
 import math
 import re
+import weakref
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wasteflow.llm import ranked_search
@@ -52,3 +54,19 @@ def test_same_as_scoring_everything(spark, monkeypatch, chunk, queries):
 def test_no_documents_or_queries(spark):
     assert found(spark, [], [(1, "a")]) == []
     assert found(spark, [(1, "a")], []) == []
+
+
+def test_a_task_keeps_one_chunk_at_a_time(monkeypatch):
+    asked = ranked_search._queries(pa.table({"row": [0], "text": ["a b c"]}))
+    texts = pa.RecordBatch.from_pydict({"doc_id": list(range(60)), "text": ["a b", "c", "b b c"] * 20})
+    monkeypatch.setattr(ranked_search, "CHUNK", 10)
+    seen, most = [], []
+
+    def search_chunk(chunk, *_):
+        seen.append(weakref.ref(chunk.most))
+        most.append(sum(ref() is not None for ref in seen))
+
+    monkeypatch.setattr(ranked_search, "search_chunk", search_chunk)
+    vectors = (v.select(["doc_id", "n", "terms", "times"]) for v in ranked_search._count_words(asked.words)(iter([texts])))
+    list(ranked_search._search(asked, np.ones(3), 60, 120, 10)(vectors))
+    assert most == [1] * 6

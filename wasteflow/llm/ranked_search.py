@@ -10,7 +10,8 @@ texts that are alike. A block has a summary: for each word that a query asks for
 together with the list's own, the most that any of its texts gets for it. What a
 query can get from a block at best is the sum over these, so a block is skipped
 only if that sum lies below what the query has found already. All other blocks
-are scored in full.
+are scored in full. Summaries take more room than the texts' own words, so a task
+builds one chunk, answers all queries from it and drops it before the next.
 """
 
 from __future__ import annotations
@@ -91,12 +92,10 @@ def _count_words(known: np.ndarray):
 
 
 class Chunk(NamedTuple):
-    """Texts of the index, and for every word that they hold (in order) its list, its blocks and their summaries."""
+    """Texts of the index with what each gets for each word, and for every word that they hold (in order) its list, its blocks and their summaries."""
 
     docs: np.ndarray
-    sizes: np.ndarray
-    terms: np.ndarray
-    gains: np.ndarray
+    table: np.ndarray
     list_terms: np.ndarray
     list_sizes: np.ndarray
     list_docs: np.ndarray
@@ -105,10 +104,6 @@ class Chunk(NamedTuple):
     most: np.ndarray
 
 
-_CHUNK_TYPES = dict.fromkeys(Chunk._fields, "int") | {"docs": "bigint"}
-_CHUNK_SCHEMA = ", ".join(f"{name} array<{kind}>" for name, kind in _CHUNK_TYPES.items())
-
-
 def _table(chunk_terms: np.ndarray, sizes: np.ndarray, terms: np.ndarray, gains: np.ndarray) -> np.ndarray:
     """What each text (row) gets for each word of the chunk (column). All sums stay below 2^53, so they are exact."""
     table = np.zeros((len(sizes), len(chunk_terms)))
@@ -126,33 +121,21 @@ def build_chunk(docs: np.ndarray, sizes: np.ndarray, terms: np.ndarray, gains: n
     for term, size in zip(list_terms.tolist(), list_sizes.tolist(), strict=True):
         own = np.intersect1d(together[term], list_terms, assume_unique=True)
         part = table[np.ix_(list_docs[begin : begin + size], np.searchsorted(list_terms, own))]
-        most.append(np.maximum.reduceat(part, np.arange(0, size, BLOCK)).ravel())
+        most.append(np.maximum.reduceat(part, np.arange(0, size, BLOCK)).ravel().astype(np.int32))
         asked.append(own)
         begin += size
-    return Chunk(docs, sizes, terms, gains, list_terms, list_sizes, list_docs, np.array([len(a) for a in asked]), np.concatenate(asked), np.concatenate(most))
+    return Chunk(docs, table, list_terms, list_sizes, list_docs, np.array([len(a) for a in asked]), np.concatenate(asked), np.concatenate(most))
 
 
-def _build(queries: Queries, n_texts: int, n_words: int):
-    """Chunks of the index from texts in order of ``place``."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_term: list[list[np.ndarray]] = [[] for _ in queries.words]
-        for own in queries.terms:
-            for term in own.tolist():
-                of_term[term].append(own)
-        together = [np.unique(np.concatenate(own)) for own in of_term]
-        for batch in batches:
-            for row in range(0, len(batch), CHUNK):
-                part = batch.slice(row, CHUNK)
-                sizes = np.diff(part["terms"].offsets.to_numpy())
-                terms, times = (part[c].flatten().to_numpy().astype(np.int64) for c in ("terms", "times"))
-                long = 25 + 75 * part["n"].to_numpy() * n_texts // n_words
-                gains = 1_000_000_000 * times // (1000 * times + 8 * np.repeat(long, sizes))
-                chunk = build_chunk(part["doc_id"].to_numpy(), sizes, terms, gains, together)
-                columns = [lists(c.astype(np.int64 if name == "docs" else np.int32), np.array([len(c)])) for name, c in chunk._asdict().items()]
-                yield pa.RecordBatch.from_arrays(columns, names=list(Chunk._fields))
-
-    return build
+def _chunks(batch: pa.RecordBatch, together: list[np.ndarray], n_texts: int, n_words: int) -> Iterator[Chunk]:
+    """Chunks of the index from texts in order of ``place``, one at a time."""
+    for row in range(0, len(batch), CHUNK):
+        part = batch.slice(row, CHUNK)
+        sizes = np.diff(part["terms"].offsets.to_numpy())
+        terms, times = (part[c].flatten().to_numpy().astype(np.int64) for c in ("terms", "times"))
+        long = 25 + 75 * part["n"].to_numpy() * n_texts // n_words
+        gains = 1_000_000_000 * times // (1000 * times + 8 * np.repeat(long, sizes))
+        yield build_chunk(part["doc_id"].to_numpy(), sizes, terms, gains, together)
 
 
 class Best:
@@ -173,8 +156,7 @@ class Best:
 
 def search_chunk(chunk: Chunk, queries: list[tuple[np.ndarray, np.ndarray]], best: list[Best]) -> None:
     """Bring ``best`` up to date with the texts of a chunk; each query has its words and their weights."""
-    table = _table(chunk.list_terms, chunk.sizes, chunk.terms, chunk.gains)
-    peaks = table.max(axis=0)
+    peaks = chunk.table.max(axis=0)
     begins, asked_begins = np.r_[0, np.cumsum(chunk.list_sizes)], np.r_[0, np.cumsum(chunk.asked_sizes)]
     n_blocks = -(-chunk.list_sizes // BLOCK)
     most_begins = np.r_[0, np.cumsum(n_blocks * chunk.asked_sizes)]
@@ -205,17 +187,24 @@ def search_chunk(chunk: Chunk, queries: list[tuple[np.ndarray, np.ndarray]], bes
                 docs = docs[~seen[docs]]
                 if len(docs):
                     seen[docs] = True
-                    own.add(chunk.docs[docs], table[np.ix_(docs, columns)] @ weights)
+                    own.add(chunk.docs[docs], chunk.table[np.ix_(docs, columns)] @ weights)
         weight_of[columns] = 0
 
 
-def _search(queries: Queries, weights: np.ndarray, top: int):
+def _search(queries: Queries, weights: np.ndarray, n_texts: int, n_words: int, top: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of_term: list[list[np.ndarray]] = [[] for _ in queries.words]
+        for own in queries.terms:
+            for term in own.tolist():
+                of_term[term].append(own)
+        together = [np.unique(np.concatenate(own)) for own in of_term]
         weighted = [(terms, weights[terms] * n) for terms, n in zip(queries.terms, queries.counts, strict=True)]
         best = [Best(top) for _ in weighted]
         for batch in batches:
-            for row in range(len(batch)):
-                search_chunk(Chunk(*(batch[name].slice(row, 1).flatten().to_numpy() for name in Chunk._fields)), weighted, best)
+            chunks = _chunks(batch, together, n_texts, n_words)
+            while (chunk := next(chunks, None)) is not None:
+                search_chunk(chunk, weighted, best)
+                del chunk
         sizes = [len(own.docs) for own in best]
         if sum(sizes):
             columns = np.repeat(queries.numbers, sizes), np.concatenate([own.docs for own in best]), np.concatenate([own.scores for own in best]).astype(np.int64)
@@ -240,8 +229,8 @@ def _answer(texts: DataFrame, queries: Queries, top: int, path: str) -> DataFram
 
     # Texts with the same place may be many; their ids split them over tasks.
     sorted_ = vectors.where("size(terms) > 0").repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id")
-    index = _stored(sorted_.select("doc_id", "n", "terms", "times").mapInArrow(_build(queries, n_texts, n_words), _CHUNK_SCHEMA), f"{path}/index")
-    return _stored(index.mapInArrow(_search(queries, weights, top), "row bigint, doc_id bigint, score bigint"), f"{path}/found")
+    found = sorted_.select("doc_id", "n", "terms", "times").mapInArrow(_search(queries, weights, n_texts, n_words, top), "row bigint, doc_id bigint, score bigint")
+    return _stored(found, f"{path}/found")
 
 
 def search(
