@@ -114,6 +114,20 @@ def test_similar_sets_share_a_key_however_frequent_their_tokens(frequent_from):
             assert len(at) and np.minimum(rests[at], rests2[at2]).max() >= shared
 
 
+def test_bitmaps_tell_large_sets_apart(spark):
+    rnd = np.random.default_rng(4)
+    some = lambda n: rnd.integers(0, 1 << 64, n, dtype=np.uint64)
+    one, other, small = some(5000), some(5000), some(100)
+    pairs = [(one, other), (one, np.r_[one[:4000], other[:800]]), (one, one[:3000]), (one[:300], small), (small, small)]
+    rows = [(k, *(jaccard_join.bitmap(s).tolist() for s in pair)) for k, pair in enumerate(pairs)]
+    found = spark.createDataFrame(rows, "k int, a array<bigint>, b array<bigint>").select("k", jaccard_join.differing_bits(F.col("a"), F.col("b")).alias("n"))
+    differing = dict(map(tuple, found.collect()))
+    only_one = [len(np.setxor1d(*pair)) for pair in pairs]
+    assert all(differing[k] <= n and (n - differing[k]) % 2 == 0 for k, n in enumerate(only_one))
+    # No two sets of 5000 can be 75% similar if they differ in more bits than this.
+    assert differing[0] > 10_000 * 25 / 175 and differing[4] == 0
+
+
 def test_languages_of_mixed_texts(spark, docs, empty):
     english, german = "the house and the garden with the children ", "der hund und die katze mit den kindern "
     labelled = spark.createDataFrame([(i, (english if i % 2 else german) * 5, "en" if i % 2 else "de") for i in range(40)], "doc_id long, text string, lang string")

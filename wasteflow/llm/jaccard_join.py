@@ -39,7 +39,8 @@ COUNTERS = 1 << 20
 CHUNK = 1 << 16
 # An n-gram is frequent if its counter holds this many times the average, and at least this many.
 FREQUENT_SHARE, FREQUENT_LEAST = 4, 64
-# 64-bit words of a set's bitmap: enough to tell similar sets of some hundred n-grams from others.
+# Least number of 64-bit words of a set's bitmap. Larger sets have longer ones, with two bits or more for each n-gram:
+# in a bitmap that is too short for them, unrelated sets look similar.
 BITMAP_WORDS = 16
 # Texts of a key that all others are compared with, one after the other, before the rest are compared with each other.
 PIVOTS = 3
@@ -134,13 +135,17 @@ def _split(values: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
     return [np.unique(values[end - n : end]) for end, n in zip(ends.tolist(), sizes.tolist(), strict=True)]
 
 
-def _bitmap(tokens: np.ndarray) -> np.ndarray:
+def bitmap(tokens: np.ndarray) -> np.ndarray:
     """One bit per bucket of hashes: whether the number of tokens in it is odd.
 
     Every token that only one of two sets has changes one bit, so the bitmaps of
-    two sets differ in no more bits than the sets do in tokens.
+    two sets differ in no more bits than the sets do in tokens. A bitmap is
+    BITMAP_WORDS long or that times a power of two.
     """
-    odd = np.bincount((tokens % np.uint64(64 * BITMAP_WORDS)).astype(np.int64), minlength=64 * BITMAP_WORDS) & 1
+    bits = 64 * BITMAP_WORDS
+    while bits < 2 * len(tokens):
+        bits *= 2
+    odd = np.bincount((tokens % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -152,11 +157,12 @@ def _describe(size: int):
             ids, texts = batch.columns
             for row, data, offsets in blocks(texts):
                 sets = _split(*shingles(data, offsets, size))
+                bitmaps = [bitmap(s) for s in sets]
                 prints = [np.array([mix(s + np.uint64(k)).sum() if len(s) else 0 for s in sets], dtype=np.uint64) for k in (1, 2)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.slice(row, len(sets)), pa.array([len(s) for s in sets], pa.int64()), *(pa.array(p.view(np.int64)) for p in prints),
-                        lists(np.concatenate([_bitmap(s) for s in sets]), np.full(len(sets), BITMAP_WORDS)),
+                        lists(np.concatenate(bitmaps), np.array([len(b) for b in bitmaps])),
                     ],
                     names=["doc_id", "n_shingles", "print1", "print2", "bitmap"],
                 )
@@ -233,10 +239,22 @@ def _possible(n: str, rest: str, other_n: str, other_rest: str, percent: int) ->
     return F.least(rest, other_rest) * (100 + percent) >= (n + other_n) * percent
 
 
-def _close(n: str, bitmap: str, other_n: str, other_bitmap: str, percent: int) -> Column:
+def differing_bits(one: Column, other: Column) -> Column:
+    """The number of bits in which two bitmaps differ; the longer one is folded to the length of the other."""
+    least = F.lit(BITMAP_WORDS)
+    short = sum(F.bit_count(one[i].bitwiseXOR(other[i])) for i in range(BITMAP_WORDS))
+    words = F.least(F.size(one), F.size(other))
+
+    def word(bits: Column, i: Column) -> Column:
+        return F.aggregate(F.sequence(i, F.size(bits) - 1, words), F.lit(0).cast("bigint"), lambda folded, j: folded.bitwiseXOR(bits[j]))
+
+    long = F.aggregate(F.sequence(F.lit(0), words - 1), F.lit(0), lambda n, i: n + F.bit_count(word(one, i).bitwiseXOR(word(other, i))))
+    return F.when((F.size(one) == least) & (F.size(other) == least), short).otherwise(long)
+
+
+def _close(n: str, bits: str, other_n: str, other_bits: str, percent: int) -> Column:
     """Whether two sets can be similar enough, by the number of bits in which their bitmaps differ."""
-    differing = sum(F.bit_count(F.col(bitmap)[i].bitwiseXOR(F.col(other_bitmap)[i])) for i in range(BITMAP_WORDS))
-    return differing * (100 + percent) <= (F.col(n) + F.col(other_n)) * (100 - percent)
+    return differing_bits(F.col(bits), F.col(other_bits)) * (100 + percent) <= (F.col(n) + F.col(other_n)) * (100 - percent)
 
 
 def _similar(texts: DataFrame, pairs: DataFrame, size: int, percent: int, path: str) -> DataFrame:
