@@ -18,6 +18,7 @@ from wasteflow.llm import (
     decontamination, jaccard_join, language_id, license_scan, quality_rules, secret_scan, source_mix, token_counts, toxicity, warc_derivatives,
 )
 from wasteflow.llm.letterwords import LetterWords
+from wasteflow.session import new_output_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, score int, node string, row int"
 WORDS = "river stone cloud paper light under green house train seven often music plain north bread".split()
@@ -100,6 +101,22 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(docs, empty, rows):
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
+def test_texts_that_share_too_little_with_near_copies_do_not_meet_them_all(spark):
+    """Made-up texts: 60 near copies of one text, and 40 that keep too little of it to be linked with any."""
+
+    def changed(k: int, n: int) -> str:
+        at = random.Random(k).sample(range(2, 148, 6), n)
+        return " ".join(f"x{k}y{i}" if i in at else f"w{i}" for i in range(150))
+
+    rows = [(k, changed(k, 1 if k < 60 else 9)) for k in range(100)]
+    # One more text is like the near copies, but isn't known to be connected with them yet.
+    rows.append((100, f"{rows[0][1]} end"))
+    texts = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(k, 0 if k < 60 else k) for k, _ in rows], "node bigint, component bigint")
+    pairs = jaccard_join.apart_pairs(texts, labels, 5, 75, new_output_dir(spark, "apart_pairs"))
+    assert {tuple(r) for r in pairs.distinct().collect()} == {(k, 100) for k in range(60)}
+
+
 @pytest.mark.parametrize("frequent_from", [0, 1 << 62, 1 << 63, (1 << 64) - 1])
 def test_similar_sets_share_a_key_however_frequent_their_tokens(frequent_from):
     rnd = np.random.default_rng(3)

@@ -12,7 +12,11 @@ there are classes, so that one class holds two of them.
 Texts that meet in the index are compared in full. Copies with equal sets are
 compared once. Within a group that meets, each text is first compared with a few
 of them, one by one, and then only with texts that aren't yet known to be
-connected. A bitmap of each set rules out most pairs below the limit before that.
+connected. For that last comparison the texts left are indexed once more, by how
+frequent n-grams are among themselves: what all near copies of a text share comes
+last, so a text that has only this in common with them, and too little of it,
+doesn't meet them again. A bitmap of each set rules out most pairs below the limit
+before a full comparison.
 """
 
 from __future__ import annotations
@@ -48,6 +52,8 @@ PIVOTS = 3
 FILTER_BITS = 1 << 24
 
 _HASH_BITS = np.uint64(58)
+# Above the binary logarithm of any counter.
+_NEVER_FREQUENT = 63
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -257,6 +263,36 @@ def _close(n: str, bits: str, other_n: str, other_bits: str, percent: int) -> Co
     return differing_bits(F.col(bits), F.col(other_bits)) * (100 + percent) <= (F.col(n) + F.col(other_n)) * (100 - percent)
 
 
+def _levels(counts: np.ndarray) -> np.ndarray:
+    return np.log2(counts + 1).astype(np.uint8)
+
+
+def _postings(texts: DataFrame, size: int, percent: int, levels: np.ndarray, frequent: int, flags: np.ndarray) -> DataFrame:
+    return _with_bit(texts).mapInArrow(_index(size, percent, levels, frequent, flags), "node bigint, n int, key bigint, rest int")
+
+
+def apart_pairs(texts: DataFrame, labels: DataFrame, size: int, percent: int, path: str) -> DataFrame:
+    """Pairs (a, b) of the nodes in ``labels`` that can be similar enough and have different components.
+
+    ``labels`` has the columns ``node`` and ``component``. The nodes are indexed by the
+    frequencies among themselves. An index entry counts only if enough of its text
+    is left for the smallest text of its key, which near copies of one text leave
+    to those that are similar to them.
+    """
+    flags = _filter_of(labels.select("node"))
+    own = _with_bit(texts).mapInArrow(lambda batches: (_wanted(b, flags) for b in batches), "doc_id bigint, text string, bit int")
+    levels = _levels(count_shingles(own.select("text"), size))
+    entries = _stored(_postings(texts, size, percent, levels, _NEVER_FREQUENT, flags).join(labels, "node"), f"{path}_entries")
+    least = entries.groupBy("key").agg(F.min("n").alias("n_least"))
+    entries = entries.join(least, "key").where(_possible("n", "rest", "n_least", "rest", percent)).drop("n_least")
+    entries = _stored(entries, f"{path}_possible")
+    mixed = entries.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    entries = _stored(entries.join(mixed.select("key"), "key"), f"{path}_mixed")
+    one, other = (entries.select("key", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "n", "rest", "component"))) for k in "ab")
+    pairs = one.join(other, "key").where((F.col("component_a") < F.col("component_b")) & _possible("n_a", "rest_a", "n_b", "rest_b", percent))
+    return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
+
+
 def _similar(texts: DataFrame, pairs: DataFrame, size: int, percent: int, path: str) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough, compared in full."""
     wanted = _filter_of(pairs.select(F.explode(F.array("a", "b")).alias("node")))
@@ -291,7 +327,7 @@ def near_duplicates(
     root = new_output_dir(spark, "near_duplicates")
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     counts = count_shingles(texts.select("text"), size)
-    levels = np.log2(counts + 1).astype(np.uint8)
+    levels = _levels(counts)
     frequent = int(np.ceil(np.log2(max(FREQUENT_LEAST, FREQUENT_SHARE * counts.mean()))))
     same = ["n_shingles", "print1", "print2"]
     described = _stored(texts.mapInArrow(_describe(size), f"doc_id bigint, {', '.join(f'{c} bigint' for c in same)}, bitmap array<bigint>"), f"{root}/described")
@@ -302,7 +338,7 @@ def near_duplicates(
     # filter too; they are linked like any others.
     # ``rest`` limits what two sets can share if a key is the first at which they meet.
     flags = _filter_of(distinct.select("node"))
-    postings = _with_bit(texts).mapInArrow(_index(size, percent, levels, frequent, flags), "node bigint, n int, key bigint, rest int")
+    postings = _postings(texts, size, percent, levels, frequent, flags)
     by_key = Window.partitionBy("key")
     least = F.min(F.struct("node", "n", "rest")).over(by_key)
     members = F.xxhash64(F.count("*").over(by_key), F.bit_xor(F.xxhash64("node")).over(by_key))
@@ -349,15 +385,15 @@ def near_duplicates(
         open_ = _stored(labelled.join(mixed.select("key"), "key"), f"{root}/open_{step}")
         if open_.isEmpty():
             break
-        one, other = (open_.select("key", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "n", "rest", "component"))) for k in "ab")
         if step < PIVOTS:
+            one, other = (open_.select("key", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "n", "rest", "component"))) for k in "ab")
             turn = F.struct(F.xxhash64(F.lit(step), "node_a"), "node_a")
             one = one.groupBy("key").agg(F.min_by(F.struct("node_a", "n_a", "rest_a", "component_a"), turn).alias("pivot")).select("key", "pivot.*")
-            apart = F.col("component_a") != F.col("component_b")
+            pairs = one.join(other, "key").where((F.col("component_a") != F.col("component_b")) & _possible("n_a", "rest_a", "n_b", "rest_b", percent))
+            pairs = pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
         else:
-            apart = F.col("component_a") < F.col("component_b")
-        pairs = one.join(other, "key").where(apart & _possible("n_a", "rest_a", "n_b", "rest_b", percent))
-        links = linked(pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")), str(step))
+            pairs = apart_pairs(texts, open_.select("node", "component").distinct(), size, percent, f"{root}/apart")
+        links = linked(pairs, str(step))
         labels = merged(labels, links, str(step))
         open_ = open_.drop("component")
 
