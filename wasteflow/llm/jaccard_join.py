@@ -12,7 +12,7 @@ there are classes, so that one class holds two of them.
 Texts that meet in the index are compared in full. Copies with equal sets are
 compared once. Within a group that meets, each text is first compared with a few
 of them, one by one, and then only with texts that aren't yet known to be
-connected. For that last comparison the texts left are indexed once more, by how
+connected. For that last comparison large groups are indexed once more, by how
 frequent n-grams are among themselves: what all near copies of a text share comes
 last, so a text that has only this in common with them, and too little of it,
 doesn't meet them again. A bitmap of each set rules out most pairs below the limit
@@ -48,6 +48,8 @@ FREQUENT_SHARE, FREQUENT_LEAST = 4, 64
 BITMAP_WORDS = 16
 # Texts of a key that all others are compared with, one after the other, before the rest are compared with each other.
 PIVOTS = 3
+# Texts of a key that are compared with each other as they are; those of larger keys are indexed once more.
+FEW = 64
 # Bits of the filter that keeps the sets of texts worth comparing.
 FILTER_BITS = 1 << 24
 
@@ -271,26 +273,35 @@ def _postings(texts: DataFrame, size: int, percent: int, levels: np.ndarray, fre
     return _with_bit(texts).mapInArrow(_index(size, percent, levels, frequent, flags), "node bigint, n int, key bigint, rest int")
 
 
+def _apart_entries(entries: DataFrame, percent: int, path: str) -> DataFrame:
+    """Index entries at which texts of different components can meet, with the number of ``members`` of their key.
+
+    Enough of a text must be left at an entry for the smallest text of the key.
+    """
+    least = entries.groupBy("key").agg(F.min("n").alias("n_least"))
+    near = _stored(entries.join(least, "key").where(_possible("n", "rest", "n_least", "rest", percent)).select("key", "node", "n", "rest", "component"), f"{path}_near")
+    keys = near.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("members"))
+    return _stored(near.join(keys.where("least != most").select("key", "members"), "key"), f"{path}_mixed")
+
+
+def _pairs_apart(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that meet in ``entries`` and can be similar enough."""
+    one, other = (entries.select("key", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "n", "rest", "component"))) for k in "ab")
+    pairs = one.join(other, "key").where((F.col("component_a") < F.col("component_b")) & _possible("n_a", "rest_a", "n_b", "rest_b", percent))
+    return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
+
+
 def apart_pairs(texts: DataFrame, labels: DataFrame, size: int, percent: int, path: str) -> DataFrame:
     """Pairs (a, b) of the nodes in ``labels`` that can be similar enough and have different components.
 
     ``labels`` has the columns ``node`` and ``component``. The nodes are indexed by the
-    frequencies among themselves. An index entry counts only if enough of its text
-    is left for the smallest text of its key, which near copies of one text leave
-    to those that are similar to them.
+    frequencies among themselves.
     """
     flags = _filter_of(labels.select("node"))
     own = _with_bit(texts).mapInArrow(lambda batches: (_wanted(b, flags) for b in batches), "doc_id bigint, text string, bit int")
     levels = _levels(count_shingles(own.select("text"), size))
     entries = _stored(_postings(texts, size, percent, levels, _NEVER_FREQUENT, flags).join(labels, "node"), f"{path}_entries")
-    least = entries.groupBy("key").agg(F.min("n").alias("n_least"))
-    entries = entries.join(least, "key").where(_possible("n", "rest", "n_least", "rest", percent)).drop("n_least")
-    entries = _stored(entries, f"{path}_possible")
-    mixed = entries.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
-    entries = _stored(entries.join(mixed.select("key"), "key"), f"{path}_mixed")
-    one, other = (entries.select("key", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "n", "rest", "component"))) for k in "ab")
-    pairs = one.join(other, "key").where((F.col("component_a") < F.col("component_b")) & _possible("n_a", "rest_a", "n_b", "rest_b", percent))
-    return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
+    return _pairs_apart(_apart_entries(entries, percent, path), percent)
 
 
 def _similar(texts: DataFrame, pairs: DataFrame, size: int, percent: int, path: str) -> DataFrame:
@@ -392,7 +403,10 @@ def near_duplicates(
             pairs = one.join(other, "key").where((F.col("component_a") != F.col("component_b")) & _possible("n_a", "rest_a", "n_b", "rest_b", percent))
             pairs = pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
         else:
-            pairs = apart_pairs(texts, open_.select("node", "component").distinct(), size, percent, f"{root}/apart")
+            left = _apart_entries(open_, percent, f"{root}/left")
+            pairs, crowd = _pairs_apart(left.where(F.col("members") <= FEW), percent), left.where(F.col("members") > FEW)
+            if not crowd.isEmpty():
+                pairs = pairs.union(apart_pairs(texts, crowd.select("node", "component").distinct(), size, percent, f"{root}/apart"))
         links = linked(pairs, str(step))
         labels = merged(labels, links, str(step))
         open_ = open_.drop("component")
