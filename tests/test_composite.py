@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
+from wasteflow.operators.quality import validate_for_load
 from wasteflow.plans import nightly, quality, reports
-from wasteflow.sources.tables import Tables
+from wasteflow.sources.tables import SCHEMAS, Tables
 
 
 def test_approx_recycling_loads_within_five_percent(spark, mid_dir):
@@ -33,3 +36,18 @@ def test_nightly_run_chains_its_steps(spark, small_dir):
     assert summary["guarded_collection_ingest"][1] <= clean_loads
     assert summary["core_table_load"][1] == 6
     assert summary["plant_capacity_run"][1] == counts["processing_plant"].rows_clean
+
+
+def test_rows_are_validated_where_they_are(spark, capsys):
+    """Broken keys are sent to the rows, which aren't shuffled to find them."""
+    rows = [(k, f"type {k}", True, False, Decimal(1)) for k in (1, 2, 2, 3)]
+    df = spark.createDataFrame(rows, SCHEMAS["waste_type"])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tagged = validate_for_load("waste_type", df, {}, {})
+        tagged.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert sorted((r.type_id, r.failed) for r in tagged.collect()) == [(1, []), (2, ["pk_type_id"]), (2, ["pk_type_id"]), (3, [])]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

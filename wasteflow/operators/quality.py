@@ -14,6 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wasteflow.functions.columns import checked_broadcast
+from wasteflow.sources.snapshots import stored
+
+# Broken keys that are sent to all executors; a table of so many takes about 100 MB.
+MAX_BROKEN_KEYS = 4_000_000
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -293,6 +299,15 @@ LOAD_REFERENCES = {
 LOAD_ORDER = ["collector", "client", "waste_type", "processing_plant", "collection", "disposal"]
 
 
+def _flagged(df: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
+    """``df`` with ``flag`` set where ``column`` is one of the distinct ``keys``.
+
+    Broken keys are few as a rule, so they go to the rows and the rows aren't shuffled.
+    """
+    broken = stored(keys.select(F.col(keys.columns[0]).alias(column), F.lit(True).alias(flag)))
+    return df.join(checked_broadcast(broken, MAX_BROKEN_KEYS), column, "left")
+
+
 def validate_for_load(
     name: str, df: DataFrame, clean_parents: dict[str, DataFrame], key_of: dict[str, str]
 ) -> DataFrame:
@@ -304,19 +319,12 @@ def validate_for_load(
     key = df.columns[0]
     rules = [not_null(f"nn_{c}", c) for c in LOAD_NOT_NULL[name]]
     rules += [check(n, c) for n, c in LOAD_CHECKS.get(name, [])]
-    dup_keys = (
-        df.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select(key, F.lit(True).alias("_dup"))
-    )
-    tagged = df.join(dup_keys, key, "left")
+    tagged = _flagged(df, key, key_collisions(df, key, primary=False), "_dup")
     extra = [F.when(F.col("_dup"), F.lit(f"pk_{key}"))]
     for col, parent in LOAD_REFERENCES.get(name, []):
-        flag = f"_ref_{col}"
-        parents = clean_parents[parent].select(
-            F.col(key_of[parent]).alias(col), F.lit(True).alias(flag)
-        )
-        # Clean parent keys are unique (repeated keys are quarantined), so this join adds no rows.
-        tagged = tagged.join(parents, col, "left")
-        extra.append(F.when(F.col(col).isNotNull() & F.col(flag).isNull(), F.lit(f"fk_{col}")))
+        flag = f"_no_{col}"
+        tagged = _flagged(tagged, col, missing_parents(df, col, clean_parents[parent], key_of[parent]), flag)
+        extra.append(F.when(F.col(flag), F.lit(f"fk_{col}")))
     names = [F.when(r.fails(), F.lit(r.name)) for r in rules] + extra
     failed = F.array_sort(F.array_compact(F.array(*names)))
     return tagged.withColumn("failed", failed).select(*df.columns, "failed")

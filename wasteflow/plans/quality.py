@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wasteflow.operators import quality as Q
-from wasteflow.session import ensure_checkpoint_dir, new_output_dir
-from wasteflow.sources.snapshots import write_snapshot
+from wasteflow.session import new_output_dir
+from wasteflow.sources.snapshots import stored, write_snapshot
 from wasteflow.sources.tables import Tables
 
 
@@ -162,12 +162,11 @@ def load_core_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str
 
     Tables are validated parents first, so references are checked against
     the clean rows of the parent. The tagged rows of each table are
-    checkpointed once; clean rows are written as ``<out>/clean/<name>.parquet``
+    stored once; clean rows are written as ``<out>/clean/<name>.parquet``
     (a data folder the other jobs can read) and failing rows, with the names
     of the failed rules, under ``<out>/quarantine/<name>``. Returns the
     per-table counts and the clean folder.
     """
-    ensure_checkpoint_dir(spark)
     t = Tables(spark, data_dir)
     base = new_output_dir(spark, "core_table_load")
     clean: dict[str, DataFrame] = {}
@@ -176,7 +175,7 @@ def load_core_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str
     for name in Q.LOAD_ORDER:
         df = t[name]
         key_of[name] = df.columns[0]
-        tagged = Q.validate_for_load(name, df, clean, key_of).checkpoint(eager=True)
+        tagged = stored(Q.validate_for_load(name, df, clean, key_of))
         c_path = write_snapshot(tagged.where(F.size("failed") == 0).drop("failed"), f"{base}/clean/{name}.parquet")
         q_path = write_snapshot(tagged.where(F.size("failed") > 0), f"{base}/quarantine/{name}")
         clean[name] = spark.read.parquet(c_path)
