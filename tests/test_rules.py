@@ -201,3 +201,12 @@ def test_daily_limit_replay_finds_the_current_loads_once(spark, small_dir, monke
     paths = P.replay_daily_limit(spark, small_dir)
     assert len(calls) == 1
     assert all(spark.read.parquet(path).count() for path in paths.values())
+
+
+def test_candidates_for_a_capacity_are_computed_once(spark, tmp_path):
+    """What decides a candidate reads stored rows, not the candidates' own source again."""
+    rows = [(g, s, D(5), D(12) if g else None) for g in range(2) for s in range(4)]
+    spark.createDataFrame(rows, "g int, seq long, w decimal(10,2), cap decimal(10,2)").write.parquet(f"{tmp_path}/source")
+    found = greedy_admit(spark.read.parquet(f"{tmp_path}/source"), ["g"], [F.col("seq")], F.col("w"), F.col("cap"), step_rows=3)
+    assert not [f for f in found.inputFiles() if str(tmp_path) in f]
+    assert {(r.g, r.seq) for r in found.collect() if r.accepted} == {(0, 0), (0, 1), (0, 2), (0, 3), (1, 0), (1, 1)}
