@@ -8,18 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wasteflow.operators.ordered import running_sum
-from wasteflow.session import ensure_checkpoint_dir
+from wasteflow.sources.snapshots import stored
 
 
 class StatementError(RuntimeError):
     """A statement of a strict replay breaks a rule."""
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def limit_effects(start_keys: DataFrame, judged: DataFrame) -> DataFrame:
     """``judged`` with ``effect`` (whether a row sets or removes a load) and ``delta``, how it moves their number.
 
@@ -81,7 +76,7 @@ def strict_replay(start_keys: DataFrame, changes: DataFrame, rules: dict[str, Co
         .join(start_keys.select("collection_id", F.lit(True).alias("_start")).distinct(), "collection_id", "left")
         .select("collection_id", *kept, "stmt_seq", "_broken", F.coalesce("_start", F.lit(False)).alias("_start"), F.lit(True).alias("applied"))
     )
-    rows = _materialize(rows)
+    rows = stored(rows)
     own = Window.partitionBy("collection_id", "statement_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy("collection_id").orderBy("stmt_seq", "seq").rowsBetween(Window.unboundedPreceding, -1)
     is_in = F.when(F.col("op") == "INSERT", True).when(F.col("op") == "DELETE", False)
@@ -95,7 +90,7 @@ def strict_replay(start_keys: DataFrame, changes: DataFrame, rules: dict[str, Co
         judged = rows.withColumn("_present", present & F.col("collection_id").isNotNull()).withColumn("rule", rule)
         failed = judged.where("rule is not null").select("statement_id", F.lit(True).alias("_failed")).distinct()
         again = judged.join(failed, "statement_id", "left").withColumn("_applies", F.col("_failed").isNull())
-        again = _materialize(again)
+        again = stored(again)
         if again.where("_applies != applied").isEmpty():
             break
         rows = again.withColumn("applied", F.col("_applies")).drop("_present", "rule", "_failed", "_applies")
