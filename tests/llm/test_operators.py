@@ -8,8 +8,10 @@ import os
 import random
 import re
 import textwrap
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyarrow import parquet
 from pyspark.sql import functions as F
@@ -145,6 +147,19 @@ def test_bitmaps_tell_large_sets_apart(spark):
     assert differing[0] > 10_000 * 25 / 175 and differing[4] == 0
 
 
+def test_sets_of_a_large_batch_take_little_memory():
+    """Texts are handled in blocks: a worker needs a few times the memory of its batch, not ten times."""
+    texts = [" ".join(f"w{(i * j) % 4999:04d}" for j in range(1, 501)) for i in range(1, 1601)]
+    batch = pa.record_batch({"doc_id": pa.array(range(len(texts)), pa.int64()), "text": texts})
+    tracemalloc.start()
+    try:
+        found = sum(len(out) for out in jaccard_join._describe(5)(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == len(texts) and most < 8 * batch.nbytes
+
+
 def test_languages_of_mixed_texts(spark, docs, empty):
     english, german = "the house and the garden with the children ", "der hund und die katze mit den kindern "
     labelled = spark.createDataFrame([(i, (english if i % 2 else german) * 5, "en" if i % 2 else "de") for i in range(40)], "doc_id long, text string, lang string")

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text bytes handled at once; the working arrays take about 40 times as much.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 _ASCII_SPACE = (0x20, *range(0x09, 0x0E))
 
