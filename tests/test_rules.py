@@ -210,3 +210,12 @@ def test_candidates_for_a_capacity_are_computed_once(spark, tmp_path):
     found = greedy_admit(spark.read.parquet(f"{tmp_path}/source"), ["g"], [F.col("seq")], F.col("w"), F.col("cap"), step_rows=3)
     assert not [f for f in found.inputFiles() if str(tmp_path) in f]
     assert {(r.g, r.seq) for r in found.collect() if r.accepted} == {(0, 0), (0, 1), (0, 2), (0, 3), (1, 0), (1, 1)}
+
+
+def test_weights_of_loads_are_found_in_one_pass(spark, capsys):
+    """Rows of a load are summed up where they are read, and moved once."""
+    rows = [(1, D(5)), (1, D(5)), (1, None), (2, D(5)), (2, D(6)), (3, None), (4, D(0)), (5, D(7))]
+    found = RU.disposal_weights(spark.createDataFrame(rows, "collection_id long, weight decimal(10,2)"))
+    assert {tuple(r) for r in found.collect()} == {(1, D(5)), (5, D(7))}
+    found.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[-1].count("Exchange") == 1
